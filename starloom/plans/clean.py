@@ -22,7 +22,7 @@ from starloom.operators.cleanse import (
     strip_key_prefix,
     strip_key_separator,
 )
-from starloom.operators.windows import close_validity_ranges, latest_per_key, superseded_per_key
+from starloom.operators.windows import close_validity_ranges, latest_per_key, previous_value, superseded_per_key
 
 #: Date after which a birth date is treated as missing, unless a run passes its own.
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
@@ -122,6 +122,25 @@ def clean_products(raw: DataFrame, load_time: Column | _dt.datetime | None = Non
     )
 
 
+def product_cost_history(raw: DataFrame) -> DataFrame:
+    """Each product version with the cost of the previous version of the same raw key.
+
+    The previous cost and the end date read the same window, so Spark sorts once.
+    """
+    category, number = split_product_key("prd_key")
+    order = product_version_order()
+    cost = F.coalesce(F.col("prd_cost"), F.lit(0))
+    return raw.select(
+        "prd_id",
+        category.alias("cat_id"),
+        number.alias("prd_key"),
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        close_validity_ranges(["prd_key"], order, F.col("prd_start_dt")).alias("prd_end_dt"),
+        cost.alias("prd_cost"),
+        previous_value(["prd_key"], order, cost).alias("previous_cost"),
+    ).withColumn("cost_change", F.col("prd_cost") - F.col("previous_cost"))
+
+
 # Sales -------------------------------------------------------------------------------------
 
 SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]

@@ -10,9 +10,18 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.text import join_key
+from starloom.operators import profile as P
+from starloom.operators.aggregates import duplicate_keys
+from starloom.operators.cleanse import filter_range
+
+from starloom.plans import analytics as N
+from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import star as S
+from starloom.schemas import TABLE_ORDER
 from starloom.sources.raw import read_raw
 
 AS_OF = C.DEFAULT_AS_OF
@@ -107,3 +116,241 @@ def fact_sales_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
     customers = S.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
     versions = S.dim_products_history(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
     return S.fact_sales_as_of_version(clean["crm_sales_details"], customers, versions)
+
+
+# Audit -------------------------------------------------------------------------------------
+
+def _clean(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    raw = read_raw(spark, folder, name)
+    if name == "erp_cust_az12":
+        return C.clean_demographics(raw, _now(), AS_OF)
+    return C.CLEANERS[name](raw, _now())
+
+
+def audit_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return A.customer_ids(_clean(spark, folder, "crm_cust_info"))
+
+
+def audit_customer_key_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    return A.customer_key_spaces(_clean(spark, folder, "crm_cust_info"))
+
+
+def audit_marital_status_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return A.marital_status_domain(_clean(spark, folder, "crm_cust_info"))
+
+
+def audit_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_ids(_clean(spark, folder, "crm_prd_info"))
+
+
+def audit_product_name_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_name_spaces(_clean(spark, folder, "crm_prd_info"))
+
+
+def audit_product_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_cost(_clean(spark, folder, "crm_prd_info"))
+
+
+def audit_product_line_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_line_domain(_clean(spark, folder, "crm_prd_info"))
+
+
+def audit_product_date_order(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_date_order(_clean(spark, folder, "crm_prd_info"))
+
+
+def audit_raw_due_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.raw_due_dates(read_raw(spark, folder, "crm_sales_details"))
+
+
+def audit_sales_date_order(spark: SparkSession, folder: str) -> DataFrame:
+    return A.sales_date_order(_clean(spark, folder, "crm_sales_details"))
+
+
+def audit_sales_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return A.sales_measures(_clean(spark, folder, "crm_sales_details"))
+
+
+def audit_birthdates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.birthdates(_clean(spark, folder, "erp_cust_az12"), AS_OF)
+
+
+def audit_gender_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return A.gender_domain(_clean(spark, folder, "erp_cust_az12"))
+
+
+def audit_country_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return A.country_domain(_clean(spark, folder, "erp_loc_a101"))
+
+
+def audit_category_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    return A.category_spaces(_clean(spark, folder, "erp_px_cat_g1v2"))
+
+
+def audit_maintenance_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return A.maintenance_domain(_clean(spark, folder, "erp_px_cat_g1v2"))
+
+
+def audit_customer_key_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return A.customer_key_unique(dim_customers(spark, folder))
+
+
+def audit_product_key_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return A.product_key_unique(dim_products(spark, folder))
+
+
+def audit_orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    star = build_star(spark, folder)
+    return A.orphan_sales(star.fact_sales(), star.dim_customers, star.dim_products)
+
+
+def audit_null_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return A.null_product_ids(read_raw(spark, folder, "crm_prd_info"))
+
+
+def audit_dimension_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
+    star = build_star(spark, folder)
+    return A.dimension_natural_keys(star.dim_customers.df, star.dim_products.df)
+
+
+def audit_inputs(spark: SparkSession, folder: str, load_time: _dt.datetime | None = None) -> A.AuditInputs:
+    star = build_star(spark, folder, load_time)
+    return A.AuditInputs(
+        clean=star.clean,
+        raw_sales=read_raw(spark, folder, "crm_sales_details"),
+        dim_customers=star.dim_customers,
+        dim_products=star.dim_products,
+        fact=star.fact_sales(),
+        as_of=AS_OF,
+    )
+
+
+def quality_report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The nineteen-check summary, computed but not stored."""
+    return A.quality_report(audit_inputs(spark, folder))
+
+
+# Analyses ----------------------------------------------------------------------------------
+
+def sales_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
+    return N.sales_by_country_category(build_star(spark, folder).fact(["country"], ["category"]))
+
+
+def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return N.monthly_sales_trend(build_star(spark, folder).fact_sales())
+
+
+def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return N.customer_sales_summary(build_star(spark, folder).fact(["customer_id", "country"]))
+
+
+def top_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return N.top_customers_by_country(customer_sales_summary(spark, folder))
+
+
+def product_sales_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return N.product_sales_ranking(build_star(spark, folder).fact((), ["product_number", "category"]))
+
+
+def sales_by_birth_decade_gender(spark: SparkSession, folder: str) -> DataFrame:
+    return N.sales_by_birth_decade_gender(build_star(spark, folder).fact(["birthdate", "gender"]))
+
+
+def sales_by_product_line_year(spark: SparkSession, folder: str) -> DataFrame:
+    return N.sales_by_product_line_year(build_star(spark, folder).fact((), ["product_line"]))
+
+
+def shipping_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return N.shipping_lag_by_month(_clean(spark, folder, "crm_sales_details"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return N.customer_cohort_retention(build_star(spark, folder).fact_sales())
+
+
+def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    return C.product_cost_history(read_raw(spark, folder, "crm_prd_info"))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return N.approx_distinct_customers_by_month(_clean(spark, folder, "crm_sales_details"))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return N.approx_amount_quantiles_by_category(build_star(spark, folder).fact((), ["category"]))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return N.heavy_hitter_products(read_raw(spark, folder, "crm_sales_details"))
+
+
+# Profiling and inspection ------------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {n: read_raw(spark, folder, n) for n in TABLE_ORDER}
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    parts = [P.profile_table(df, name) for name, df in _raw_tables(spark, folder).items()]
+    return _union(parts)
+
+
+def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    parts = []
+    for name, df in _raw_tables(spark, folder).items():
+        prof = P.profile_table(df, name, approx_rsd=N.APPROX_DISTINCT_RSD)
+        prof = P.refine_small_distincts(df, prof, name)
+        parts.append(prof.withColumn("approx_distinct", F.col("distinct_count").cast("double")))
+    return _union(parts).select("table_name", "column_name", "row_count", "null_count", "approx_distinct")
+
+
+#: Code columns profiled before and after cleansing.
+CODE_COLUMNS = [
+    ("crm_cust_info", "cst_marital_status"),
+    ("crm_cust_info", "cst_gndr"),
+    ("crm_prd_info", "prd_line"),
+    ("erp_cust_az12", "gen"),
+    ("erp_loc_a101", "cntry"),
+]
+
+
+def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    at = _now()
+    parts = []
+    for table, column in CODE_COLUMNS:
+        raw = read_raw(spark, folder, table)
+        clean = C.clean_demographics(raw, at, AS_OF) if table == "erp_cust_az12" else C.CLEANERS[table](raw, at)
+        parts.append(P.value_frequencies(raw, f"raw.{table}", column))
+        parts.append(P.value_frequencies(clean, f"clean.{table}", column))
+    return _union(parts)
+
+
+def preview_table(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` clean customers by id: a sorted top-n, not a full sort."""
+    return _clean(spark, folder, "crm_cust_info").orderBy(F.asc_nulls_first("cst_id")).limit(n)
+
+
+def products_in_id_range(spark: SparkSession, folder: str, low: int = 409, high: int = 417) -> DataFrame:
+    return filter_range(read_raw(spark, folder, "crm_prd_info"), "prd_id", low, high)
+
+
+def unmatched_erp_records(spark: SparkSession, folder: str) -> DataFrame:
+    customers = _clean(spark, folder, "crm_cust_info").select(join_key("cst_key").alias("_k"))
+    out = []
+    for table in ("erp_cust_az12", "erp_loc_a101"):
+        erp = _clean(spark, folder, table)
+        orphans = erp.join(customers, join_key("cid") == F.col("_k"), "left_anti")
+        out.append(orphans.select(F.lit(table).alias("source"), "cid"))
+    return _union(out)
+
+
+def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder, "crm_sales_details")
+    return duplicate_keys(raw, raw.columns, "copies")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -224,3 +224,217 @@ FACT_SALES_AS_OF_VERSION_SQL = over_star(
      AND h.start_date <= s.sls_order_dt
      AND (h.end_date IS NULL OR s.sls_order_dt <= h.end_date)"""
 )
+
+
+# Audit --------------------------------------------------------------------------------------
+
+AUDIT_CUSTOMER_IDS_SQL = over_star(
+    "SELECT cst_id, count(*) AS row_count FROM clean_customers GROUP BY cst_id "
+    "HAVING count(*) > 1 OR cst_id IS NULL"
+)
+AUDIT_CUSTOMER_KEY_SPACES_SQL = over_star(
+    "SELECT cst_key FROM clean_customers WHERE cst_key <> trim(cst_key, ' ')"
+)
+AUDIT_MARITAL_STATUS_DOMAIN_SQL = over_star("SELECT DISTINCT cst_marital_status FROM clean_customers")
+AUDIT_PRODUCT_IDS_SQL = over_star(
+    "SELECT prd_id, count(*) AS row_count FROM clean_products GROUP BY prd_id "
+    "HAVING count(*) > 1 OR prd_id IS NULL"
+)
+AUDIT_PRODUCT_NAME_SPACES_SQL = over_star("SELECT prd_nm FROM clean_products WHERE prd_nm <> trim(prd_nm, ' ')")
+AUDIT_PRODUCT_COST_SQL = over_star("SELECT prd_cost FROM clean_products WHERE prd_cost < 0 OR prd_cost IS NULL")
+AUDIT_PRODUCT_LINE_DOMAIN_SQL = over_star("SELECT DISTINCT prd_line FROM clean_products")
+AUDIT_PRODUCT_DATE_ORDER_SQL = over_star("SELECT * FROM clean_products WHERE prd_end_dt < prd_start_dt")
+AUDIT_RAW_DUE_DATES_SQL = """
+SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details
+WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8
+   OR sls_due_dt > 20500101 OR sls_due_dt < 19000101"""
+AUDIT_SALES_DATE_ORDER_SQL = over_star(
+    "SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, "
+    "sls_quantity, sls_price FROM clean_sales "
+    "WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
+)
+AUDIT_SALES_MEASURES_SQL = over_star(
+    """SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM clean_sales
+    WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+       OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+       OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)
+    ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST"""
+)
+AUDIT_BIRTHDATES_SQL = over_star(
+    f"SELECT DISTINCT bdate FROM clean_demographics WHERE bdate < DATE '1924-01-01' OR bdate > {AS_OF_SQL}"
+)
+AUDIT_GENDER_DOMAIN_SQL = over_star("SELECT DISTINCT gen FROM clean_demographics")
+AUDIT_COUNTRY_DOMAIN_SQL = over_star("SELECT DISTINCT cntry FROM clean_locations ORDER BY cntry NULLS FIRST")
+AUDIT_CATEGORY_SPACES_SQL = over_star(
+    "SELECT * FROM clean_categories WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') "
+    "OR maintenance <> trim(maintenance, ' ')"
+)
+AUDIT_MAINTENANCE_DOMAIN_SQL = over_star("SELECT DISTINCT maintenance FROM clean_categories")
+AUDIT_CUSTOMER_KEY_UNIQUE_SQL = over_star(
+    "SELECT customer_key, count(*) AS duplicate_count FROM dim_customers GROUP BY customer_key HAVING count(*) > 1"
+)
+AUDIT_PRODUCT_KEY_UNIQUE_SQL = over_star(
+    "SELECT product_key, count(*) AS duplicate_count FROM dim_products GROUP BY product_key HAVING count(*) > 1"
+)
+_ORPHAN_SELECT = """
+SELECT f.*,
+       c.customer_key AS c_customer_key, c.customer_id AS c_customer_id,
+       c.customer_number AS c_customer_number, c.first_name AS c_first_name,
+       c.last_name AS c_last_name, c.country AS c_country, c.marital_status AS c_marital_status,
+       c.gender AS c_gender, c.birthdate AS c_birthdate, c.create_date AS c_create_date,
+       p.product_key AS p_product_key, p.product_id AS p_product_id,
+       p.product_number AS p_product_number, p.product_name AS p_product_name,
+       p.category_id AS p_category_id, p.category AS p_category, p.subcategory AS p_subcategory,
+       p.maintenance AS p_maintenance, p.product_cost AS p_product_cost,
+       p.product_line AS p_product_line, p.start_date AS p_start_date
+FROM fact_sales f
+LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+LEFT JOIN dim_products p ON p.product_key = f.product_key
+WHERE c.customer_key IS NULL OR p.product_key IS NULL"""
+AUDIT_ORPHAN_SALES_SQL = over_star(_ORPHAN_SELECT)
+AUDIT_NULL_PRODUCT_IDS_SQL = "SELECT * FROM crm_prd_info WHERE prd_id IS NULL"
+AUDIT_DIMENSION_NATURAL_KEYS_SQL = over_star(
+    """SELECT 'dim_customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key,
+              count(*) AS duplicate_count
+       FROM dim_customers GROUP BY customer_id HAVING count(*) > 1
+       UNION ALL
+       SELECT 'dim_products', product_number, count(*)
+       FROM dim_products GROUP BY product_number HAVING count(*) > 1"""
+)
+
+_AUDIT_COUNTS = [
+    ("audit_customer_ids", "clean.crm_cust_info", False, "SELECT cst_id FROM clean_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"),
+    ("audit_customer_key_spaces", "clean.crm_cust_info", False, "SELECT 1 FROM clean_customers WHERE cst_key <> trim(cst_key, ' ')"),
+    ("audit_marital_status_domain", "clean.crm_cust_info", True, "SELECT DISTINCT cst_marital_status FROM clean_customers"),
+    ("audit_product_ids", "clean.crm_prd_info", False, "SELECT prd_id FROM clean_products GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL"),
+    ("audit_product_name_spaces", "clean.crm_prd_info", False, "SELECT 1 FROM clean_products WHERE prd_nm <> trim(prd_nm, ' ')"),
+    ("audit_product_cost", "clean.crm_prd_info", False, "SELECT 1 FROM clean_products WHERE prd_cost < 0 OR prd_cost IS NULL"),
+    ("audit_product_line_domain", "clean.crm_prd_info", True, "SELECT DISTINCT prd_line FROM clean_products"),
+    ("audit_product_date_order", "clean.crm_prd_info", False, "SELECT 1 FROM clean_products WHERE prd_end_dt < prd_start_dt"),
+    ("audit_raw_due_dates", "raw.crm_sales_details", False, "SELECT 1 FROM crm_sales_details WHERE sls_due_dt <= 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101"),
+    ("audit_sales_date_order", "clean.crm_sales_details", False, "SELECT 1 FROM clean_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"),
+    ("audit_sales_measures", "clean.crm_sales_details", False, "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM clean_sales WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0 OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)"),
+    ("audit_birthdates", "clean.erp_cust_az12", False, f"SELECT DISTINCT bdate FROM clean_demographics WHERE bdate < DATE '1924-01-01' OR bdate > {AS_OF_SQL}"),
+    ("audit_gender_domain", "clean.erp_cust_az12", True, "SELECT DISTINCT gen FROM clean_demographics"),
+    ("audit_country_domain", "clean.erp_loc_a101", True, "SELECT DISTINCT cntry FROM clean_locations"),
+    ("audit_category_spaces", "clean.erp_px_cat_g1v2", False, "SELECT 1 FROM clean_categories WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')"),
+    ("audit_maintenance_domain", "clean.erp_px_cat_g1v2", True, "SELECT DISTINCT maintenance FROM clean_categories"),
+    ("audit_customer_key_unique", "report.dim_customers", False, "SELECT customer_key FROM dim_customers GROUP BY customer_key HAVING count(*) > 1"),
+    ("audit_product_key_unique", "report.dim_products", False, "SELECT product_key FROM dim_products GROUP BY product_key HAVING count(*) > 1"),
+    ("audit_orphan_sales", "report.fact_sales", False, _ORPHAN_SELECT),
+]
+
+QUALITY_REPORT_SQL = over_star(
+    "\nUNION ALL\n".join(
+        f"SELECT {no} AS check_no, '{name}' AS check_name, '{rel}' AS relation, "
+        f"(SELECT count(*) FROM ({q}) q{no}) AS rows, "
+        + ("CAST(NULL AS BOOLEAN)" if listing else f"(SELECT count(*) FROM ({q}) r{no}) = 0")
+        + " AS passed"
+        for no, (name, rel, listing, q) in enumerate(_AUDIT_COUNTS, start=1)
+    )
+)
+
+# Analyses -----------------------------------------------------------------------------------
+
+_LINES = """
+lines AS (
+  SELECT f.*, c.customer_id AS c_customer_id, c.country AS c_country, c.gender AS c_gender,
+         c.birthdate AS c_birthdate, p.product_number AS p_product_number,
+         p.category AS p_category, p.product_line AS p_product_line
+  FROM fact_sales f
+  LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+  LEFT JOIN dim_products p ON p.product_key = f.product_key)"""
+
+
+def over_lines(select: str) -> str:
+    """A query over fact lines with their dimension attributes."""
+    return f"WITH {STAR_CTES},{_LINES}\n{select}"
+
+
+SALES_BY_COUNTRY_CATEGORY_SQL = over_lines(
+    """SELECT c_country AS country, p_category AS category,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(DISTINCT order_number) AS order_count
+    FROM lines GROUP BY 1, 2"""
+)
+MONTHLY_SALES_TREND_SQL = over_lines(
+    """SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(DISTINCT order_number) AS order_count, count(DISTINCT customer_key) AS customer_count
+    FROM lines GROUP BY 1"""
+)
+_SUMMARY = """
+    SELECT customer_key, c_customer_id AS customer_id, c_country AS country,
+           count(DISTINCT order_number) AS order_count, count(*) AS line_count,
+           CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date
+    FROM lines WHERE customer_key IS NOT NULL GROUP BY 1, 2, 3"""
+CUSTOMER_SALES_SUMMARY_SQL = over_lines(_SUMMARY)
+TOP_CUSTOMERS_BY_COUNTRY_SQL = over_lines(
+    f"""SELECT country, CAST(rank AS INTEGER) AS rank, customer_key, customer_id, sales_amount FROM (
+      SELECT *, row_number() OVER (PARTITION BY country ORDER BY sales_amount DESC, customer_key ASC) AS rank
+      FROM ({_SUMMARY}) s WHERE sales_amount IS NOT NULL) r
+    WHERE rank <= 10"""
+)
+PRODUCT_SALES_RANKING_SQL = over_lines(
+    """SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY sales_amount DESC NULLS LAST) AS INTEGER) AS category_rank
+    FROM (SELECT product_key, p_product_number AS product_number, p_category AS category,
+                 count(*) AS line_count, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+                 CAST(sum(quantity) AS BIGINT) AS quantity
+          FROM lines WHERE product_key IS NOT NULL GROUP BY 1, 2, 3) p"""
+)
+SALES_BY_BIRTH_DECADE_GENDER_SQL = over_lines(
+    """SELECT CAST(floor(year(c_birthdate) / 10) * 10 AS INTEGER) AS birth_decade, c_gender AS gender,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, count(*) AS line_count,
+       count(DISTINCT customer_key) AS customer_count
+    FROM lines WHERE customer_key IS NOT NULL GROUP BY 1, 2"""
+)
+SALES_BY_PRODUCT_LINE_YEAR_SQL = over_lines(
+    """SELECT CAST(year(order_date) AS INTEGER) AS order_year, p_product_line AS product_line,
+       CAST(sum(sales_amount) AS BIGINT) AS sales_amount, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(*) AS line_count
+    FROM lines GROUP BY 1, 2"""
+)
+SHIPPING_LAG_BY_MONTH_SQL = over_star(
+    """SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS month, count(*) AS line_count,
+       count(sls_ship_dt) AS dated_lines,
+       avg(CAST(sls_ship_dt - sls_order_dt AS DOUBLE)) AS avg_ship_days,
+       count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS shipped_before_order,
+       count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS shipped_after_due
+    FROM clean_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"""
+)
+CUSTOMER_COHORT_RETENTION_SQL = over_star(
+    """, active AS (
+      SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month
+      FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+    cohorts AS (SELECT customer_key, min(month) AS cohort_month FROM active GROUP BY 1)
+    SELECT c.cohort_month,
+           CAST(datediff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+           count(*) AS active_customers,
+           (SELECT count(*) FROM cohorts c2 WHERE c2.cohort_month = c.cohort_month) AS cohort_size
+    FROM active a JOIN cohorts c USING (customer_key) GROUP BY 1, 2"""
+).replace("\n, active AS", ", active AS")
+PRODUCT_COST_HISTORY_SQL = """
+SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS prd_key,
+       CAST(prd_start_dt AS DATE) AS prd_start_dt,
+       CAST(lead(prd_start_dt) OVER w AS DATE) - 1 AS prd_end_dt,
+       coalesce(prd_cost, 0) AS prd_cost,
+       lag(coalesce(prd_cost, 0)) OVER w AS previous_cost,
+       coalesce(prd_cost, 0) - lag(coalesce(prd_cost, 0)) OVER w AS cost_change
+FROM crm_prd_info
+WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+             prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
+             prd_end_dt ASC NULLS FIRST)"""
+PRODUCTS_IN_ID_RANGE_SQL = "SELECT * FROM crm_prd_info WHERE prd_id > 409 AND prd_id < 417"
+PREVIEW_TABLE_SQL = over_star("SELECT * FROM clean_customers ORDER BY cst_id LIMIT 5")
+UNMATCHED_ERP_RECORDS_SQL = over_star(
+    """SELECT 'erp_cust_az12' AS source, d.cid FROM clean_demographics d
+       WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE rtrim(c.cst_key, ' ') = rtrim(d.cid, ' '))
+       UNION ALL
+       SELECT 'erp_loc_a101', l.cid FROM clean_locations l
+       WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE rtrim(c.cst_key, ' ') = rtrim(l.cid, ' '))"""
+)
+DUPLICATE_SALES_LINES_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
+       sls_quantity, sls_price, count(*) AS copies
+FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1"""
