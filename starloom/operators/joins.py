@@ -59,11 +59,15 @@ def bounded_join(
     spark = left.sparkSession
     sized = size_of(right)
     rdf = sized.df
+    conds = [lk == rk for lk, rk in zip(left_keys, right_keys)]
+    if extra is not None:
+        conds.append(extra)
     if sized.bytes <= broadcast_max_bytes(spark):
-        conds = [lk == rk for lk, rk in zip(left_keys, right_keys)]
-        if extra is not None:
-            conds.append(extra)
         return left.join(F.broadcast(rdf), _and(conds), how)
+    if left.isStreaming:
+        # A stream cannot be sampled ahead of time; the stream-static join shuffles and
+        # adaptive execution splits skewed partitions of each micro-batch.
+        return left.join(rdf, _and(conds), how)
     return salted_join(left, rdf, left_keys, right_keys, how, extra, hot_key_rows)
 
 

@@ -36,6 +36,15 @@ class Sized:
     rows: int
     bytes: int
 
+    def materialized(self) -> "Sized":
+        """The same rows written to the reliable checkpoint folder.
+
+        Stream-static joins need a static side without per-row generated ids, and
+        re-reading stored rows is also cheaper than recomputing them per micro-batch.
+        """
+        checkpoint_dir(self.df.sparkSession)
+        return Sized(self.df.checkpoint(eager=True), self.rows, self.bytes)
+
 
 def text_bytes(df: DataFrame) -> Column:
     """Variable-length bytes of one row, rounded up to 8-byte words as UnsafeRow stores them."""

@@ -8,6 +8,7 @@ products (validity ranges per key) shuffle; the other four are single projection
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,12 +152,14 @@ def clean_sales(
     load_time: Column | _dt.datetime | None = None,
     strict_dates: bool = False,
     chained_repair: bool = False,
+    carry_raw: Sequence[str] = (),
 ) -> DataFrame:
     """Every sales line with parsed dates and repaired amount and price; no line is dropped.
 
     The amount and price repairs both read the **raw** amount (one projection), unless
     ``chained_repair`` derives the price from the repaired amount. ``strict_dates`` fails
-    the query on an 8-character integer date that names no real day.
+    the query on an 8-character integer date that names no real day. ``carry_raw`` adds
+    the named raw columns unchanged as ``raw_<name>``.
     """
     dated = parse_int_dates(raw, SALES_DATES, strict=strict_dates)
     amount = repaired_amount("sls_sales", "sls_quantity", "sls_price")
@@ -173,6 +176,7 @@ def clean_sales(
         "sls_quantity",
         price.alias("sls_price"),
         _time(load_time).alias("dwh_create_date"),
+        *[raw[c].alias(f"raw_{c}") for c in carry_raw],
     )
 
 

@@ -20,9 +20,12 @@ from starloom.operators.cleanse import filter_range
 from starloom.plans import analytics as N
 from starloom.plans import audit as A
 from starloom.plans import clean as C
+from starloom.plans import loads as L
 from starloom.plans import star as S
-from starloom.schemas import TABLE_ORDER
-from starloom.sources.raw import read_raw
+from starloom.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, TABLE_ORDER
+from starloom.sources import extracts as X
+from starloom.sources.raw import read_raw, read_table
+from starloom.sources.warehouse import Warehouse
 
 AS_OF = C.DEFAULT_AS_OF
 
@@ -354,3 +357,151 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Loads and storage -------------------------------------------------------------------------
+
+#: Delivery loaded by the CSV jobs unless a caller names another.
+DEFAULT_DELIVERY = "drop_001"
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "extract_lines")
+
+
+def csv_load_typed(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = X.parse_positional(_lines(spark, folder), RAW_SCHEMAS["crm_sales_details"], "source_crm/sales_details.csv")
+    return parsed.rows
+
+
+def csv_load_typed_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales extract files that fail the positional read, with their first bad line."""
+    return X.parse_positional(_lines(spark, folder), RAW_SCHEMAS["crm_sales_details"], "source_crm/sales_details.csv").failures
+
+
+def csv_load_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    return X.parse_by_header(_lines(spark, folder), RAW_SCHEMAS["crm_cust_info"], "source_crm/cust_info.csv").rows
+
+
+def load_raw_layer(spark: SparkSession, folder: str, delivery: str = DEFAULT_DELIVERY) -> DataFrame:
+    wh = Warehouse(spark)
+    return L.raw_report(spark, L.load_raw_layer(wh, _lines(spark, folder), delivery))
+
+
+def load_raw_layer_by_header(spark: SparkSession, folder: str, delivery: str = DEFAULT_DELIVERY) -> DataFrame:
+    wh = Warehouse(spark)
+    return L.raw_report(spark, L.load_raw_layer(wh, _lines(spark, folder), delivery, by_header=True))
+
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {n: read_raw(spark, folder, n) for n in TABLE_ORDER}
+
+
+def load_clean_layer(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark)
+    return L.clean_report(spark, L.load_clean_layer(wh, _raw(spark, folder), as_of=AS_OF))
+
+
+def clean_sales_strict_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict sales cleansing stored in the clean layer; fails on an impossible date."""
+    wh = Warehouse(spark)
+    steps = L.load_clean_layer(wh, _raw(spark, folder), tables=["crm_sales_details"], strict_dates=True)
+    if not steps[-1].result.ok:
+        raise ValueError(steps[-1].result.error)
+    return wh.table("clean", "crm_sales_details")
+
+
+def safe_refresh_table(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark)
+    rows = C.clean_customers(read_raw(spark, folder, "crm_cust_info")).drop("dwh_create_date")
+    result = wh.safe_refresh(rows.withColumn("dwh_create_date", F.localtimestamp()), "clean", "crm_cust_info", CLEAN_SCHEMAS["crm_cust_info"])
+    if not result.ok:
+        raise ValueError(result.error)
+    return wh.table("clean", "crm_cust_info")
+
+
+def full_refresh_table(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark)
+    result = wh.full_refresh(read_raw(spark, folder, "crm_sales_details"), "raw", "crm_sales_details", RAW_SCHEMAS["crm_sales_details"])
+    if not result.ok:
+        raise ValueError(result.error)
+    return wh.table("raw", "crm_sales_details")
+
+
+def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark)
+    rows = C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), _now())
+    first = wh.safe_refresh(rows, "clean", "erp_loc_a101", CLEAN_SCHEMAS["erp_loc_a101"])
+    if not first.ok:
+        raise ValueError(first.error)
+    again = wh.append_by_name(rows.select("cntry", "cid"), "clean", "erp_loc_a101")
+    if not again.ok:
+        raise ValueError(again.error)
+    return wh.table("clean", "erp_loc_a101")
+
+
+def publish_report_layer(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark)
+    steps = L.load_clean_layer(wh, _raw(spark, folder), as_of=AS_OF)
+    if not all(s.result.ok for s in steps):
+        raise ValueError(next(s.result.error for s in steps if not s.result.ok))
+    results, _ = L.publish_report_layer(wh)
+    bad = [r.error for r in results if not r.ok]
+    if bad:
+        raise ValueError("; ".join(bad))
+    return _row_counts(spark, wh, [("report", t) for t in ("dim_customers", "dim_products", "fact_sales")])
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark)
+    result = L.write_quality_report(wh, audit_inputs(spark, folder))
+    if not result.ok:
+        raise ValueError(result.error)
+    return wh.table("audit", "quality_report")
+
+
+def load_audit_log(spark: SparkSession, folder: str, delivery: str = DEFAULT_DELIVERY) -> DataFrame:
+    """Raw load of one delivery over the given raw layer, then a clean load, logged."""
+    wh = Warehouse(spark)
+    L.seed_raw_layer(wh, _raw(spark, folder))
+    raw_steps = L.load_raw_layer(wh, _lines(spark, folder), delivery)
+    clean_steps = L.load_clean_layer(wh, {t: wh.table("raw", t) for t in TABLE_ORDER}, as_of=AS_OF)
+    return L.append_log(wh, spark, L.log_rows("raw", raw_steps) + L.log_rows("clean", clean_steps))
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean load, report publication and audit in one run, with stored row counts."""
+    wh = Warehouse(spark)
+    at = _now()
+    steps = L.load_clean_layer(wh, _raw(spark, folder), at, AS_OF)
+    if not all(s.result.ok for s in steps):
+        L.append_log(wh, spark, L.log_rows("clean", steps))
+        raise ValueError(next(s.result.error for s in steps if not s.result.ok))
+    results, star = L.publish_report_layer(wh)
+    inputs = A.AuditInputs(
+        clean=L.clean_layer(wh),
+        raw_sales=read_raw(spark, folder, "crm_sales_details"),
+        dim_customers=star.dim_customers,
+        dim_products=star.dim_products,
+        fact=wh.table("report", "fact_sales"),
+        as_of=AS_OF,
+    )
+    results.append(L.write_quality_report(wh, inputs))
+    L.append_log(wh, spark, L.log_rows("clean", steps))
+    bad = [r.error for r in results if not r.ok]
+    if bad:
+        raise ValueError("; ".join(bad))
+    relations = [("clean", t) for t in TABLE_ORDER]
+    relations += [("report", t) for t in ("dim_customers", "dim_products", "fact_sales")]
+    relations.append(("audit", "quality_report"))
+    return _row_counts(spark, wh, relations)
+
+
+def _row_counts(spark: SparkSession, wh: Warehouse, relations: list[tuple[str, str]]) -> DataFrame:
+    parts = [
+        wh.table(layer, t).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(f"{layer}.{t}").alias("relation"), F.col("row_count").cast("bigint")
+        )
+        for layer, t in relations
+    ]
+    return _union(parts)
