@@ -366,7 +366,7 @@ DEFAULT_DELIVERY = "drop_001"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "extract_lines")
+    return read_table(spark, folder, "extract_lines", "file_path string, line_no bigint, line string")
 
 
 def csv_load_typed(spark: SparkSession, folder: str) -> DataFrame:
