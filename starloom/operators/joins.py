@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.config import broadcast_max_bytes
 from starloom.operators.keys import Sized, measure
@@ -114,7 +115,7 @@ def salted_join(
     lcols = left.columns
     rcols = right.columns
     key_types = left.select(*[k.alias(n) for k, n in zip(left_keys, lnames)]).schema
-    hot_df = spark.createDataFrame(hot, schema=key_types.add(_NSALT, "int"))
+    hot_df = spark.createDataFrame(hot, schema=T.StructType([*key_types.fields, T.StructField(_NSALT, T.IntegerType())]))
     lk = left.select("*", *[k.alias(n) for k, n in zip(left_keys, lnames)])
     lk = lk.join(F.broadcast(hot_df), lnames, "left")
     # Deterministic salt: a hash of the row, so a retried task salts its rows identically.

@@ -99,6 +99,23 @@ def sales_by_birth_decade_gender(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_customer_segment_month(lines: DataFrame) -> DataFrame:
+    """Monthly amount, lines and distinct customers per marital status and gender."""
+    return (
+        lines.where(F.col("customer_key").isNotNull())
+        .groupBy(
+            month_start("order_date").alias("month"),
+            F.col("c_marital_status").alias("marital_status"),
+            F.col("c_gender").alias("gender"),
+        )
+        .agg(
+            _sum("sales_amount").alias("sales_amount"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.countDistinct("customer_key").alias("customer_count"),
+        )
+    )
+
+
 def sales_by_product_line_year(lines: DataFrame) -> DataFrame:
     """Amount, quantity and lines per (order year, product line)."""
     return lines.groupBy(F.year("order_date").cast("int").alias("order_year"), F.col("p_product_line").alias("product_line")).agg(

@@ -259,6 +259,10 @@ def sales_by_birth_decade_gender(spark: SparkSession, folder: str) -> DataFrame:
     return N.sales_by_birth_decade_gender(build_star(spark, folder).fact(["birthdate", "gender"]))
 
 
+def sales_by_customer_segment_month(spark: SparkSession, folder: str) -> DataFrame:
+    return N.sales_by_customer_segment_month(build_star(spark, folder).fact(["marital_status", "gender"]))
+
+
 def sales_by_product_line_year(spark: SparkSession, folder: str) -> DataFrame:
     return N.sales_by_product_line_year(build_star(spark, folder).fact((), ["product_line"]))
 

@@ -339,6 +339,7 @@ QUALITY_REPORT_SQL = over_star(
 _LINES = """
 lines AS (
   SELECT f.*, c.customer_id AS c_customer_id, c.country AS c_country, c.gender AS c_gender,
+         c.marital_status AS c_marital_status,
          c.birthdate AS c_birthdate, p.product_number AS p_product_number,
          p.category AS p_category, p.product_line AS p_product_line
   FROM fact_sales f
@@ -438,3 +439,9 @@ DUPLICATE_SALES_LINES_SQL = """
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
        sls_quantity, sls_price, count(*) AS copies
 FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1"""
+SALES_BY_CUSTOMER_SEGMENT_MONTH_SQL = over_lines(
+    """SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, c_marital_status AS marital_status,
+       c_gender AS gender, CAST(sum(sales_amount) AS BIGINT) AS sales_amount, count(*) AS line_count,
+       count(DISTINCT customer_key) AS customer_count
+    FROM lines WHERE customer_key IS NOT NULL GROUP BY 1, 2, 3"""
+)

@@ -10,7 +10,7 @@ from starloom.operators.joins import bounded_join
 from starloom.operators.keys import Sized
 from starloom.plans import clean as C
 from starloom.plans import star as S
-from starloom.plans.jobs import clean_tables
+from starloom.sources.raw import read_raw
 from starloom.streaming.common import latest_per_key, read_stream, run_to_end, stream_folder
 
 QUALITY_CHECKS = [
@@ -43,9 +43,17 @@ def stream_clean_sales(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def _dimensions(spark: SparkSession, folder: str) -> tuple[Sized, Sized]:
-    clean = clean_tables(spark, folder)
-    customers = S.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
-    products = S.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
+    """Both dimensions built from the customer and product tables of ``folder``."""
+    at = F.localtimestamp()
+    customers = S.dim_customers(
+        C.clean_customers(read_raw(spark, folder, "crm_cust_info"), at),
+        C.clean_demographics(read_raw(spark, folder, "erp_cust_az12"), at),
+        C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), at),
+    )
+    products = S.dim_products(
+        C.clean_products(read_raw(spark, folder, "crm_prd_info"), at),
+        C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), at),
+    )
     return customers.materialized(), products.materialized()
 
 

@@ -36,6 +36,7 @@ CASES = [
     ("product_sales_ranking", R.PRODUCT_SALES_RANKING_SQL),
     ("sales_by_birth_decade_gender", R.SALES_BY_BIRTH_DECADE_GENDER_SQL),
     ("sales_by_product_line_year", R.SALES_BY_PRODUCT_LINE_YEAR_SQL),
+    ("sales_by_customer_segment_month", R.SALES_BY_CUSTOMER_SEGMENT_MONTH_SQL),
     ("shipping_lag_by_month", R.SHIPPING_LAG_BY_MONTH_SQL),
     ("customer_cohort_retention", R.CUSTOMER_COHORT_RETENTION_SQL),
     ("product_cost_history", R.PRODUCT_COST_HISTORY_SQL),
