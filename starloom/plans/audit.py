@@ -176,24 +176,99 @@ CHECKS: list[tuple[str, str, bool, Callable[[AuditInputs], DataFrame]]] = [
 ]
 
 
+def _distinct_count(c) -> F.Column:
+    """Distinct values of a column, NULL counted as one value when present."""
+    return F.countDistinct(c) + F.max(c.isNull().cast("int"))
+
+
+def _untrimmed(*cols: str) -> F.Column:
+    bad = None
+    for c in cols:
+        one = F.coalesce(F.col(c) != F.trim(F.col(c)), F.lit(False))
+        bad = one if bad is None else bad | one
+    return F.count_if(bad)
+
+
+def check_counts(inputs: AuditInputs) -> DataFrame:
+    """The row count of every check: one (check_no, rows) row per check.
+
+    Checks that only filter or list one table share one aggregation over it, so the
+    sales lines are scanned once for checks 9 to 11, and each other table once for its
+    row-level checks. Key checks (1, 4, 17, 18) and the orphan check need their own
+    grouping or join.
+    """
+    clean = inputs.clean
+    cust, prod, dem = clean["crm_cust_info"], clean["crm_prd_info"], clean["erp_cust_az12"]
+    loc, cat = clean["erp_loc_a101"], clean["erp_px_cat_g1v2"]
+    parts = [
+        customer_ids(cust).agg(F.count(F.lit(1)).alias("c1")),
+        cust.agg(_untrimmed("cst_key").alias("c2"), _distinct_count(F.col("cst_marital_status")).alias("c3")),
+        product_ids(prod).agg(F.count(F.lit(1)).alias("c4")),
+        prod.agg(
+            _untrimmed("prd_nm").alias("c5"),
+            F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).alias("c6"),
+            _distinct_count(F.col("prd_line")).alias("c7"),
+            F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")).alias("c8"),
+        ),
+        _sales_counts(inputs.raw_sales),
+        dem.agg(
+            F.countDistinct(F.when((F.col("bdate") < F.lit(OLDEST_BIRTHDATE)) | (F.col("bdate") > F.lit(inputs.as_of)), F.col("bdate"))).alias("c12"),
+            _distinct_count(F.col("gen")).alias("c13"),
+        ),
+        loc.agg(_distinct_count(F.col("cntry")).alias("c14")),
+        cat.agg(_untrimmed("cat", "subcat", "maintenance").alias("c15"), _distinct_count(F.col("maintenance")).alias("c16")),
+        customer_key_unique(inputs.dim_customers.df).agg(F.count(F.lit(1)).alias("c17")),
+        product_key_unique(inputs.dim_products.df).agg(F.count(F.lit(1)).alias("c18")),
+        orphan_sales(inputs.fact, inputs.dim_customers, inputs.dim_products).agg(F.count(F.lit(1)).alias("c19")),
+    ]
+    # Each part is a one-row aggregate with columns c<no>; turn each into (check_no, rows)
+    # rows and stack the parts.
+    out = None
+    for part in parts:
+        pairs = F.array(
+            *[
+                F.struct(F.lit(int(c[1:])).alias("check_no"), F.col(c).cast("bigint").alias("rows"))
+                for c in part.columns
+            ]
+        )
+        rows = part.select(F.inline(pairs))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def _sales_counts(raw_sales: DataFrame) -> DataFrame:
+    """Checks 9-11 in one pass: raw due dates, then the same lines cleansed."""
+    from starloom.functions.dates import plausible_int_date
+    from starloom.plans.clean import clean_sales
+
+    cleaned = clean_sales(raw_sales, F.lit(None).cast("timestamp_ntz"), carry_raw=["sls_due_dt"])
+    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    bad_measure = (
+        a.isNull() | q.isNull() | p.isNull() | (a <= 0) | (q <= 0) | (p <= 0)
+        | (a.cast("bigint") != q.cast("bigint") * p.cast("bigint"))
+    )
+    order = F.col("sls_order_dt")
+    return cleaned.agg(
+        F.count_if(~plausible_int_date("raw_sls_due_dt")).alias("c9"),
+        F.count_if((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))).alias("c10"),
+        F.countDistinct(F.when(bad_measure, F.struct(a, q, p))).alias("c11"),
+    )
+
+
 def quality_report(inputs: AuditInputs) -> DataFrame:
     """One row per check: check_no, check_name, relation, rows, passed.
 
     ``passed`` is ``rows = 0``, and NULL for the domain listings, which a person reviews.
     """
-    parts = []
-    for no, (name, relation, listing, check) in enumerate(CHECKS, start=1):
-        rows = check(inputs).agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(
-            rows.select(
-                F.lit(no).cast("int").alias("check_no"),
-                F.lit(name).alias("check_name"),
-                F.lit(relation).alias("relation"),
-                F.col("rows").cast("bigint").alias("rows"),
-                (F.lit(None).cast("boolean") if listing else F.col("rows") == 0).alias("passed"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = check_counts(inputs)
+    no = F.col("check_no")
+    names = F.array(*[F.lit(name) for name, _, _, _ in CHECKS])
+    relations = F.array(*[F.lit(rel) for _, rel, _, _ in CHECKS])
+    listings = F.array(*[F.lit(listing) for _, _, listing, _ in CHECKS])
+    return counts.select(
+        no.cast("int").alias("check_no"),
+        F.element_at(names, no).alias("check_name"),
+        F.element_at(relations, no).alias("relation"),
+        F.col("rows"),
+        F.when(~F.element_at(listings, no), F.col("rows") == 0).alias("passed"),
+    )

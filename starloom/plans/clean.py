@@ -161,7 +161,8 @@ def clean_sales(
     the query on an 8-character integer date that names no real day. ``carry_raw`` adds
     the named raw columns unchanged as ``raw_<name>``.
     """
-    dated = parse_int_dates(raw, SALES_DATES, strict=strict_dates)
+    carried = raw.select("*", *[F.col(c).alias(f"raw_{c}") for c in carry_raw]) if carry_raw else raw
+    dated = parse_int_dates(carried, SALES_DATES, strict=strict_dates)
     amount = repaired_amount("sls_sales", "sls_quantity", "sls_price")
     if chained_repair:
         price = repaired_price_from_amount(amount, "sls_quantity", "sls_price")
@@ -176,7 +177,7 @@ def clean_sales(
         "sls_quantity",
         price.alias("sls_price"),
         _time(load_time).alias("dwh_create_date"),
-        *[raw[c].alias(f"raw_{c}") for c in carry_raw],
+        *[F.col(f"raw_{c}") for c in carry_raw],
     )
 
 
