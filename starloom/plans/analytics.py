@@ -157,12 +157,10 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     per_month = with_cohort.groupBy(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
     ).agg(F.count(F.lit(1)).alias("active_customers"))
-    sizes = per_month.where(F.col("months_since") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size")
-    )
-    return per_month.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "active_customers", "cohort_size"
-    )
+    # Every customer is active in its own cohort month, so the cohort size is the
+    # month-0 count; a window over the small aggregated result reads it without a join.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return per_month.select("cohort_month", "months_since", "active_customers", size.alias("cohort_size"))
 
 
 def approx_distinct_customers_by_month(clean_sales: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:

@@ -445,3 +445,48 @@ SALES_BY_CUSTOMER_SEGMENT_MONTH_SQL = over_lines(
        count(DISTINCT customer_key) AS customer_count
     FROM lines WHERE customer_key IS NOT NULL GROUP BY 1, 2, 3"""
 )
+
+
+def _profile_select(table: str, column: str, text: bool) -> str:
+    if text:
+        extra = (
+            f"count(*) FILTER (WHERE {column} <> trim({column}, ' ')) AS untrimmed_count, "
+            f"CAST(min(length({column})) AS INTEGER) AS min_length, CAST(max(length({column})) AS INTEGER) AS max_length"
+        )
+    else:
+        extra = "CAST(NULL AS BIGINT) AS untrimmed_count, CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+        f"count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count, {extra} FROM {table}"
+    )
+
+
+def _profile_sql() -> str:
+    from starloom.schemas import RAW_SCHEMAS, TABLE_ORDER
+
+    parts = []
+    for table in TABLE_ORDER:
+        for column in RAW_SCHEMAS[table].split(", "):
+            name, typ = column.split(" ", 1)
+            parts.append(_profile_select(table, name, typ == "string"))
+    return "\nUNION ALL\n".join(parts)
+
+
+#: One row per raw column: rows, NULLs, exact distinct values, untrimmed text, text lengths.
+PROFILE_COLUMNS_SQL = _profile_sql()
+
+PROFILE_VALUE_COUNTS_SQL = over_star(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{layer}.{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value,
+               count(*) AS row_count, CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+        FROM {source} GROUP BY {column}"""
+        for table, column, clean_cte in [
+            ("crm_cust_info", "cst_marital_status", "clean_customers"),
+            ("crm_cust_info", "cst_gndr", "clean_customers"),
+            ("crm_prd_info", "prd_line", "clean_products"),
+            ("erp_cust_az12", "gen", "clean_demographics"),
+            ("erp_loc_a101", "cntry", "clean_locations"),
+        ]
+        for layer, source in (("raw", table), ("clean", clean_cte))
+    )
+)

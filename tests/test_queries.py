@@ -43,6 +43,8 @@ CASES = [
     ("products_in_id_range", R.PRODUCTS_IN_ID_RANGE_SQL),
     ("unmatched_erp_records", R.UNMATCHED_ERP_RECORDS_SQL),
     ("duplicate_sales_lines", R.DUPLICATE_SALES_LINES_SQL),
+    ("profile_columns", R.PROFILE_COLUMNS_SQL),
+    ("profile_value_counts", R.PROFILE_VALUE_COUNTS_SQL),
 ]
 
 DROP = {"audit_product_date_order": ("dwh_create_date",), "audit_sales_date_order": ("dwh_create_date",),
