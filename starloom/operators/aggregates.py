@@ -50,3 +50,14 @@ def rank_by_larger(
     """
     w = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))
     return df.withColumn(rank_name, F.rank().over(w))
+
+
+def sort_rows(df: DataFrame, cols: Sequence[str], descending: bool = False) -> DataFrame:
+    """Sort on one or more columns; NULL sorts lowest (first ascending, last descending)."""
+    order = [F.desc_nulls_last(c) if descending else F.asc_nulls_first(c) for c in cols]
+    return df.orderBy(*order)
+
+
+def preview_rows(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order``, the first ``n`` in that order (a top-n, no full sort)."""
+    return (sort_rows(df, order) if order else df).limit(n)

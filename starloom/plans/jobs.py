@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import join_key
 from starloom.operators import profile as P
-from starloom.operators.aggregates import duplicate_keys
+from starloom.operators.aggregates import duplicate_keys, preview_rows
 from starloom.operators.cleanse import filter_range
 
 from starloom.plans import analytics as N
@@ -334,7 +334,7 @@ def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_table(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` clean customers by id: a sorted top-n, not a full sort."""
-    return _clean(spark, folder, "crm_cust_info").orderBy(F.asc_nulls_first("cst_id")).limit(n)
+    return preview_rows(_clean(spark, folder, "crm_cust_info"), n, ["cst_id"])
 
 
 def products_in_id_range(spark: SparkSession, folder: str, low: int = 409, high: int = 417) -> DataFrame:

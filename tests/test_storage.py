@@ -152,3 +152,29 @@ def test_raw_load_stops_at_first_failing_file(spark, tmp_path, sf01):
     assert failing[-1].status == "failed" and len(failing) < 6
     # The failed table keeps the rows of the earlier delivery.
     assert wh.table("raw", failing[-1].table).count() == steps[failing[-1].order - 1].result.rows
+
+
+def test_layers_views_and_listing(spark, tmp_path):
+    wh = _wh(spark, tmp_path, "views_")
+    ddl = CLEAN_SCHEMAS["erp_px_cat_g1v2"]
+    rows = spark.createDataFrame([("A_B", "Cat", "Sub", "Yes")], "id string, cat string, subcat string, maintenance string")
+    wh.safe_refresh(rows.withColumn("dwh_create_date", F.localtimestamp()), "clean", "erp_px_cat_g1v2", ddl)
+    view = wh.publish_view("report", "categories", "SELECT id, cat FROM views_clean.erp_px_cat_g1v2")
+    assert spark.table(view).count() == 1
+    assert wh.list_tables("report") == []
+    assert wh.list_tables("clean") == ["erp_px_cat_g1v2"]
+    wh.define_layers(reset=True)
+    assert wh.list_tables("clean") == []
+
+
+def test_load_log_totals(spark, tmp_path, sf001):
+    wh = _wh(spark, tmp_path, "log_")
+    raw = {n: read_raw(spark, sf001, n) for n in TABLE_ORDER}
+    steps = L.load_clean_layer(wh, raw)
+    log = L.append_log(wh, spark, L.log_rows("clean", steps)).collect()
+    assert len(log) == 7
+    total = log[-1]
+    assert total.table_name is None and total.status == "completed"
+    assert total.rows == sum(r.rows for r in log[:-1])
+    assert total.seconds >= max(r.seconds for r in log[:-1])
+    assert wh.table("audit", "load_log").count() == 7
