@@ -10,6 +10,8 @@ from starloom.schemas import RAW_SCHEMAS, TABLE_ORDER
 
 
 SPREAD_KEY = "starloom.read.spread"
+#: Reference tables that stay a short fixed list however much the others grow.
+FIXED_TABLES = {"erp_px_cat_g1v2"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,12 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
     With ``starloom.read.spread=true``, a table stored as few large row groups (so it
     scans in fewer tasks than the cluster has cores) is spread once by a round-robin
-    repartition, so heavy work after the scan runs in parallel. Large tables stored
-    over many files or row groups scan in many tasks anyway and need no spreading.
+    repartition so the work after it runs in parallel. Large tables stored over many
+    files or row groups scan in many tasks anyway and need no spreading.
     """
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(table_path(folder, name))
-    return spread(df) if spark.conf.get(SPREAD_KEY, "false") == "true" else df
+    return spread(df) if spark.conf.get(SPREAD_KEY, "false") == "true" and name not in FIXED_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
