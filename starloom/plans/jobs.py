@@ -49,10 +49,7 @@ def clean_tables(spark: SparkSession, folder: str, load_time: _dt.datetime | Non
 
 def build_star(spark: SparkSession, folder: str, load_time: _dt.datetime | None = None, as_of: _dt.date = AS_OF) -> S.Star:
     """Clean layer plus both dimensions (materialized); the fact stays lazy."""
-    clean = clean_tables(spark, folder, load_time, as_of)
-    customers = S.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
-    products = S.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
-    return S.Star(clean, customers, products)
+    return S.build_star(clean_tables(spark, folder, load_time, as_of))
 
 
 # Cleansing ---------------------------------------------------------------------------------

@@ -129,12 +129,7 @@ def clean_layer(wh: Warehouse) -> dict[str, DataFrame]:
 
 def publish_report_layer(wh: Warehouse) -> tuple[list[WriteResult], S.Star]:
     """Build the star schema from the stored clean layer and store its three relations."""
-    clean = clean_layer(wh)
-    star = S.Star(
-        clean,
-        S.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]),
-        S.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]),
-    )
+    star = S.build_star(clean_layer(wh))
     results = [
         wh.safe_refresh(star.dim_customers.df, "report", "dim_customers", REPORT_SCHEMAS["dim_customers"]),
         wh.safe_refresh(star.dim_products.df, "report", "dim_products", REPORT_SCHEMAS["dim_products"]),

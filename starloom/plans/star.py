@@ -10,11 +10,13 @@ large share of all lines).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.config import checkpoint_dir
 from starloom.functions.text import join_key
 from starloom.operators.cleanse import prefer_source
 from starloom.operators.joins import bounded_join
@@ -248,3 +250,16 @@ class Star:
 
     def fact_sales(self) -> DataFrame:
         return self.fact().select(*FACT_COLUMNS)
+
+
+def build_star(clean: dict[str, DataFrame]) -> Star:
+    """Both dimensions of a clean layer, keyed; the fact stays lazy.
+
+    The two dimensions do not depend on each other, so their Spark jobs are submitted
+    from two driver threads and run side by side on the cluster.
+    """
+    checkpoint_dir(next(iter(clean.values())).sparkSession)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(dim_customers, clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
+        products = pool.submit(dim_products, clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
+        return Star(clean, customers.result(), products.result())
