@@ -136,8 +136,10 @@ class Warehouse:
             checked = conform(df, ddl).observe(counter, F.count(F.lit(1)).alias("rows"))
             checked.write.mode("errorifexists").parquet(location)
             rows = int(counter.get["rows"])
-            self._register(layer, table, location, ddl)
+            # Record the finished version before repointing, so a process that dies in
+            # between re-attaches the complete new version rather than the old one.
             self._record(layer, table, location, started)
+            self._register(layer, table, location, ddl)
         except Exception as exc:  # a failed write leaves the table as it was
             return WriteResult(full, None, _seconds(started), f"{full}: {_first_line(exc)}")
         return WriteResult(full, rows, _seconds(started))

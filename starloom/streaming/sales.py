@@ -45,16 +45,15 @@ def stream_clean_sales(spark: SparkSession, folder: str, files_per_batch: int |
 def _dimensions(spark: SparkSession, folder: str) -> tuple[Sized, Sized]:
     """Both dimensions built from the customer and product tables of ``folder``."""
     at = F.localtimestamp()
-    customers = S.dim_customers(
-        C.clean_customers(read_raw(spark, folder, "crm_cust_info"), at),
-        C.clean_demographics(read_raw(spark, folder, "erp_cust_az12"), at),
-        C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), at),
-    )
-    products = S.dim_products(
-        C.clean_products(read_raw(spark, folder, "crm_prd_info"), at),
-        C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), at),
-    )
-    return customers.materialized(), products.materialized()
+    clean = {
+        "crm_cust_info": C.clean_customers(read_raw(spark, folder, "crm_cust_info"), at),
+        "erp_cust_az12": C.clean_demographics(read_raw(spark, folder, "erp_cust_az12"), at),
+        "erp_loc_a101": C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), at),
+        "crm_prd_info": C.clean_products(read_raw(spark, folder, "crm_prd_info"), at),
+        "erp_px_cat_g1v2": C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), at),
+    }
+    star = S.build_star(clean)
+    return star.dim_customers.materialized(), star.dim_products.materialized()
 
 
 def stream_fact_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
