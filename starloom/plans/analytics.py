@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
-from starloom.operators.aggregates import rank_by_larger, top_n_per_group
+from starloom.operators.aggregates import top_n_per_group
+from starloom.operators.ordered import sum_before
 
 # Relative standard error asked of the approximate distinct counts; 1% keeps 95% of
 # estimates within 2% and costs 16 KB of registers per group.
@@ -81,8 +82,30 @@ def product_sales_ranking(lines: DataFrame) -> DataFrame:
             _sum("quantity").alias("quantity"),
         )
     )
-    ranked = rank_by_larger(per_product, [F.col("category")], "sales_amount", "category_rank")
-    return ranked.withColumn("category_rank", F.col("category_rank").cast("int"))
+    return rank_within_groups(per_product, "category", "sales_amount", "category_rank")
+
+
+def rank_within_groups(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """1 + the number of rows of the same group with a strictly larger ``value``.
+
+    NULL values rank after all others and share one rank. Rows are first reduced to
+    distinct (group, value) pairs with their counts; a running sum of those counts in
+    descending value order (``sum_before``) gives each pair its rank without putting a
+    whole group in one task. The ranks are then joined back to the rows.
+    """
+    present = rows.where(F.col(value).isNotNull())
+    pairs = present.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = sum_before(pairs, [group], [F.col(value).desc()], "_n", "_larger")
+    ranks = ranked.select(
+        F.col(group).alias("_r_group"), F.col(value).alias("_r_value"), (F.col("_larger") + 1).cast("int").alias("_rank")
+    )
+    with_rank = rows.join(
+        ranks, F.col(group).eqNullSafe(F.col("_r_group")) & (F.col(value) == F.col("_r_value")), "left"
+    )
+    counts = present.groupBy(F.col(group).alias("_c_group")).agg((F.count(F.lit(1)) + 1).cast("int").alias("_null_rank"))
+    with_null = with_rank.join(counts, F.col(group).eqNullSafe(F.col("_c_group")), "left")
+    rank = F.when(F.col(value).isNotNull(), F.col("_rank")).otherwise(F.coalesce(F.col("_null_rank"), F.lit(1)))
+    return with_null.select(*rows.columns, rank.alias(name))
 
 
 def sales_by_birth_decade_gender(lines: DataFrame) -> DataFrame:
