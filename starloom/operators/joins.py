@@ -50,7 +50,7 @@ def bounded_join(
     right_keys: Sequence[Column],
     how: str = "left",
     extra: Column | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_keys[i] == right_keys[i]`` (plus ``extra``).
 
@@ -72,10 +72,10 @@ def bounded_join(
     return salted_join(left, rdf, left_keys, right_keys, how, extra, hot_key_rows)
 
 
-def hot_keys(left: DataFrame, keys: Sequence[Column], hot_key_rows: int = HOT_KEY_ROWS) -> list[tuple]:
+def hot_keys(left: DataFrame, keys: Sequence[Column], hot_key_rows: int | None = None) -> list[tuple]:
     """Keys whose estimated left row count reaches ``hot_key_rows``, with a salt count each."""
     names = [f"_starloom_k{i}" for i in range(len(keys))]
-    min_sampled = max(2, int(hot_key_rows * HOT_SAMPLE_FRACTION))
+    min_sampled = max(2, int((hot_key_rows or HOT_KEY_ROWS) * HOT_SAMPLE_FRACTION))
     rows = (
         left.select(*[k.alias(n) for k, n in zip(keys, names)])
         .sample(fraction=HOT_SAMPLE_FRACTION, seed=11)
@@ -100,11 +100,12 @@ def salted_join(
     right_keys: Sequence[Column],
     how: str = "left",
     extra: Column | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_key_rows: int | None = None,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Shuffle join that splits hot left keys over several tasks."""
     spark = left.sparkSession
-    hot = hot_keys(left, left_keys, hot_key_rows)
+    hot = hot_keys(left, left_keys, hot_key_rows) if hot is None else hot
     if not hot:
         conds = [lk == rk for lk, rk in zip(left_keys, right_keys)]
         if extra is not None:
@@ -133,3 +134,40 @@ def salted_join(
         conds.append(extra)
     joined = lk.join(rk, _and(conds), how)
     return joined.select(*[F.col(f"_l.`{c}`") for c in lcols], *[F.col(f"_r.`{c}`") for c in rcols])
+
+
+def bounded_left_join_many(
+    left: DataFrame,
+    right: DataFrame | Sized,
+    left_keys: Sequence[Column],
+    right_keys: Sequence[Column],
+    hot_key_rows: int | None = None,
+) -> DataFrame:
+    """Left join to a right side that may repeat one key very many times.
+
+    A left join cannot be split on its right side, so a right key holding a third of
+    the right rows would land in one task. The join is computed instead as
+
+    * an inner join in which hot right keys are salted (their right rows spread over
+      several salt values, the matching left rows replicated once per salt), plus
+    * the left rows with no match at all, found by an anti join against the distinct
+      right keys, with NULLs for the right columns,
+
+    which is exactly the left join. A right side within the broadcast budget is
+    broadcast as usual.
+    """
+    spark = left.sparkSession
+    sized = size_of(right)
+    rdf = sized.df
+    conds = [lk == rk for lk, rk in zip(left_keys, right_keys)]
+    if sized.bytes <= broadcast_max_bytes(spark):
+        return left.join(F.broadcast(rdf), _and(conds), "left")
+    hot = hot_keys(rdf, right_keys, hot_key_rows)
+    if not hot:
+        return left.join(rdf, _and(conds), "left")
+    matched = salted_join(rdf, left, right_keys, left_keys, "inner", hot_key_rows=hot_key_rows, hot=hot)
+    distinct_keys = rdf.select(*[k.alias(f"_starloom_dk{i}") for i, k in enumerate(right_keys)]).distinct()
+    anti = [lk == F.col(f"_starloom_dk{i}") for i, lk in enumerate(left_keys)]
+    unmatched = left.join(distinct_keys, _and(anti), "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in rdf.schema.fields]
+    return matched.select(*left.columns, *rdf.columns).unionByName(unmatched.select(*left.columns, *nulls))

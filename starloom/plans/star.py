@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.config import checkpoint_dir
 from starloom.functions.text import join_key
 from starloom.operators.cleanse import prefer_source
-from starloom.operators.joins import bounded_join
+from starloom.operators.joins import bounded_join, bounded_left_join_many
 from starloom.operators.keys import Sized, assign_surrogate_key
 
 FACT_COLUMNS = [
@@ -75,8 +75,9 @@ def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: D
     """
     d = demographics.select(join_key("cid").alias("_d_cid"), F.col("bdate").alias("_d_bdate"), F.col("gen").alias("_d_gen"))
     loc = locations.select(join_key("cid").alias("_l_cid"), F.col("cntry").alias("_l_cntry"))
-    key = join_key("cst_key")
-    return customers.join(d, key == F.col("_d_cid"), "left").join(loc, key == F.col("_l_cid"), "left")
+    keyed = customers.withColumn("_c_key", join_key("cst_key"))
+    with_d = bounded_left_join_many(keyed, d, [F.col("_c_key")], [F.col("_d_cid")])
+    return bounded_left_join_many(with_d, loc, [F.col("_c_key")], [F.col("_l_cid")]).drop("_c_key")
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> Sized:

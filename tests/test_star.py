@@ -32,3 +32,20 @@ CASES = [
 def test_matches_reference(spark, request, name, sql, drop, folder):
     path = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, path), sql, path, drop)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("dim_customers", R.DIM_CUSTOMERS_SQL),
+    ("fact_sales", R.FACT_SALES_SQL),
+    ("audit_orphan_sales", R.AUDIT_ORPHAN_SALES_SQL),
+])
+def test_shuffle_path_with_salting_matches_reference(spark, odd, monkeypatch, name, sql):
+    """With no broadcast budget and a low hot-key bar, every join salts and still agrees."""
+    from starloom.operators import joins
+
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    spark.conf.set("starloom.join.broadcastMaxBytes", "0")
+    try:
+        assert_same_rows(getattr(jobs, name)(spark, odd), sql, odd)
+    finally:
+        spark.conf.unset("starloom.join.broadcastMaxBytes")

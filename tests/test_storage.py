@@ -178,3 +178,21 @@ def test_load_log_totals(spark, tmp_path, sf001):
     assert total.rows == sum(r.rows for r in log[:-1])
     assert total.seconds >= max(r.seconds for r in log[:-1])
     assert wh.table("audit", "load_log").count() == 7
+
+
+def test_left_join_with_hot_right_key_equals_plain_left_join(spark):
+    spark.conf.set("starloom.join.broadcastMaxBytes", "0")
+    try:
+        from starloom.operators.joins import bounded_left_join_many
+
+        # Made-up rows: one customer number repeats thousands of times on the right.
+        left = spark.createDataFrame([(i, f"K{i % 5}") for i in range(12)] + [(99, None)], "id int, k string")
+        right = spark.range(0, 6000).select(
+            F.when(F.col("id") % 10 < 8, F.lit("K1")).otherwise(F.concat(F.lit("K"), (F.col("id") % 3).cast("string"))).alias("rk"),
+            F.col("id").alias("v"),
+        )
+        got = bounded_left_join_many(left, right, [F.col("k")], [F.col("rk")], hot_key_rows=200)
+        want = left.join(right, F.col("k") == F.col("rk"), "left")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    finally:
+        spark.conf.unset("starloom.join.broadcastMaxBytes")
