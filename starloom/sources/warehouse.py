@@ -90,6 +90,9 @@ class Warehouse:
 
     def _register(self, layer: str, table: str, location: str, ddl: str | None = None) -> None:
         full = self.name(layer, table)
+        if self.exists(layer, table) and ddl and not _same_columns(self.spark.table(full), ddl):
+            # The declared layout changed: recreate the table over the new version.
+            self.spark.sql(f"DROP TABLE {full}")
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {full}")
@@ -198,6 +201,11 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _same_columns(df: DataFrame, ddl: str) -> bool:
+    declared = [(f.name, f.dataType.simpleString()) for f in struct(ddl).fields]
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == declared
+
+
 def _table_ddl(ddl: str) -> str:
     parts = []
     for f in struct(ddl).fields:
