@@ -23,7 +23,8 @@ from starloom.operators.cleanse import (
     strip_key_prefix,
     strip_key_separator,
 )
-from starloom.operators.windows import close_validity_ranges, latest_per_key, previous_value, superseded_per_key
+from starloom.operators.ordered import neighbour_within_groups
+from starloom.operators.windows import latest_per_key, superseded_per_key
 
 #: Date after which a birth date is treated as missing, unless a run passes its own.
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
@@ -106,11 +107,14 @@ def product_version_order() -> list[Column]:
 def clean_products(raw: DataFrame, load_time: Column | _dt.datetime | None = None) -> DataFrame:
     """Every product version with split keys, decoded line, filled cost and validity range.
 
-    The range is derived from the start of the next version of the same **full raw** key,
-    so the window runs before the key is split.
+    The range ends the day before the next version of the same **full raw** key starts,
+    so the versions are ordered before the key is split. The next start is found with
+    ``neighbour_within_groups``, which spreads a key with very many versions over many
+    tasks.
     """
     category, number = split_product_key("prd_key")
-    return raw.select(
+    nxt = neighbour_within_groups(raw, ["prd_key"], product_version_order(), F.col("prd_start_dt"), "_next_start", 1)
+    return nxt.select(
         "prd_id",
         category.alias("cat_id"),
         number.alias("prd_key"),
@@ -118,27 +122,26 @@ def clean_products(raw: DataFrame, load_time: Column | _dt.datetime | None = Non
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        close_validity_ranges(["prd_key"], product_version_order(), F.col("prd_start_dt")).alias("prd_end_dt"),
+        F.date_sub(F.col("_next_start").cast("date"), 1).alias("prd_end_dt"),
         _time(load_time).alias("dwh_create_date"),
     )
 
 
 def product_cost_history(raw: DataFrame) -> DataFrame:
-    """Each product version with the cost of the previous version of the same raw key.
-
-    The previous cost and the end date read the same window, so Spark sorts once.
-    """
+    """Each product version with the cost of the previous version of the same raw key."""
     category, number = split_product_key("prd_key")
     order = product_version_order()
     cost = F.coalesce(F.col("prd_cost"), F.lit(0))
-    return raw.select(
+    nxt = neighbour_within_groups(raw, ["prd_key"], order, F.col("prd_start_dt"), "_next_start", 1)
+    both = neighbour_within_groups(nxt, ["prd_key"], order, cost, "_previous_cost", -1)
+    return both.select(
         "prd_id",
         category.alias("cat_id"),
         number.alias("prd_key"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        close_validity_ranges(["prd_key"], order, F.col("prd_start_dt")).alias("prd_end_dt"),
+        F.date_sub(F.col("_next_start").cast("date"), 1).alias("prd_end_dt"),
         cost.alias("prd_cost"),
-        previous_value(["prd_key"], order, cost).alias("previous_cost"),
+        F.col("_previous_cost").alias("previous_cost"),
     ).withColumn("cost_change", F.col("prd_cost") - F.col("previous_cost"))
 
 

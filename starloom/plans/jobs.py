@@ -8,6 +8,8 @@ write them under the session's warehouse folder and return what a reader sees af
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +36,42 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now()
 
 
-def clean_tables(spark: SparkSession, folder: str, load_time: _dt.datetime | None = None, as_of: _dt.date = AS_OF) -> dict[str, DataFrame]:
+class CleanTables(Mapping):
+    """The six clean tables of one run, sharing one load time, each built when first used.
+
+    Building some clean tables runs Spark jobs (product versions are staged), so a job
+    that needs only a few of them should not pay for the rest.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, load_time: _dt.datetime | None = None, as_of: _dt.date = AS_OF):
+        at = load_time or _now()
+        self._builders = {
+            "crm_cust_info": lambda: C.clean_customers(read_raw(spark, folder, "crm_cust_info"), at),
+            "crm_prd_info": lambda: C.clean_products(read_raw(spark, folder, "crm_prd_info"), at),
+            "crm_sales_details": lambda: C.clean_sales(read_raw(spark, folder, "crm_sales_details"), at),
+            "erp_cust_az12": lambda: C.clean_demographics(read_raw(spark, folder, "erp_cust_az12"), at, as_of),
+            "erp_loc_a101": lambda: C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), at),
+            "erp_px_cat_g1v2": lambda: C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), at),
+        }
+        self._built: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self._builders[name]()
+            return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def clean_tables(spark: SparkSession, folder: str, load_time: _dt.datetime | None = None, as_of: _dt.date = AS_OF) -> CleanTables:
     """All six clean tables of one run, sharing one load time."""
-    at = load_time or _now()
-    return {
-        "crm_cust_info": C.clean_customers(read_raw(spark, folder, "crm_cust_info"), at),
-        "crm_prd_info": C.clean_products(read_raw(spark, folder, "crm_prd_info"), at),
-        "crm_sales_details": C.clean_sales(read_raw(spark, folder, "crm_sales_details"), at),
-        "erp_cust_az12": C.clean_demographics(read_raw(spark, folder, "erp_cust_az12"), at, as_of),
-        "erp_loc_a101": C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), at),
-        "erp_px_cat_g1v2": C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), at),
-    }
+    return CleanTables(spark, folder, load_time, as_of)
 
 
 def build_star(spark: SparkSession, folder: str, load_time: _dt.datetime | None = None, as_of: _dt.date = AS_OF) -> S.Star:

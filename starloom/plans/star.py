@@ -9,7 +9,7 @@ large share of all lines).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -253,13 +253,13 @@ class Star:
         return self.fact().select(*FACT_COLUMNS)
 
 
-def build_star(clean: dict[str, DataFrame]) -> Star:
+def build_star(clean: Mapping[str, DataFrame]) -> Star:
     """Both dimensions of a clean layer, keyed; the fact stays lazy.
 
     The two dimensions do not depend on each other, so their Spark jobs are submitted
     from two driver threads and run side by side on the cluster.
     """
-    checkpoint_dir(next(iter(clean.values())).sparkSession)
+    checkpoint_dir(clean["erp_px_cat_g1v2"].sparkSession)
     with ThreadPoolExecutor(max_workers=2) as pool:
         customers = pool.submit(dim_customers, clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
         products = pool.submit(dim_products, clean["crm_prd_info"], clean["erp_px_cat_g1v2"])

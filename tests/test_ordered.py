@@ -29,3 +29,20 @@ def test_rank_within_groups_matches_brute_force(spark):
         peers = [a for _, c, a in rows if c == category and a is not None]
         want = 1 + sum(1 for a in peers if amount is None or a > amount) if amount is not None else 1 + len(peers)
         assert got[product] == want, product
+
+
+def test_neighbours_match_lead_and_lag(spark):
+    from pyspark.sql import Window
+
+    from starloom.operators.ordered import neighbour_within_groups
+
+    # One group holds most rows, values include NULLs, and one group key is NULL.
+    rows = [("hot", i, None if i % 9 == 0 else i * 3) for i in range(2500)]
+    rows += [("a", i, i) for i in range(3)] + [(None, i, -i) for i in range(4)] + [("one", 0, 7)]
+    df = spark.createDataFrame(rows, "g string, o int, v int").repartition(9)
+    w = Window.partitionBy("g").orderBy("o")
+    want = df.select("g", "o", F.lead("v").over(w).alias("n"), F.lag("v").over(w).alias("p"))
+    nxt = neighbour_within_groups(df, ["g"], [F.col("o").asc()], F.col("v"), "n", 1)
+    prv = neighbour_within_groups(df, ["g"], [F.col("o").asc()], F.col("v"), "p", -1)
+    got = nxt.join(prv.select("g", "o", "p"), (nxt.g.eqNullSafe(prv.g)) & (nxt.o == prv.o)).select(nxt.g, nxt.o, "n", "p")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
