@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontaminate, language_id, packing, personal_data, quality
-from starloom.llm.batches import remainder
+from starloom.llm import decontaminate, fingerprints, language_id, packing, personal_data, quality, sharding
+from starloom.llm.batches import remainder, staged
 
 QUALITY_THRESHOLD = 0.3
 
@@ -77,3 +77,42 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     certain = F.col("certain_spans")
     counts = [F.size(F.filter(certain, lambda s, k=k: s.startswith(f"{k}:"))).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(certain, ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and of its text with the second half exchanged.
+
+    The second half gives way to the start of the document with the next lower id, so the
+    two likenesses show how far a half-changed and an unrelated text are told apart.
+    """
+    docs = documents(spark, folder).withColumn("text", F.coalesce("text", F.lit("")))
+    words = staged(fingerprints.lexicon(docs), "lexicon")
+    ordered = fingerprints.with_next(fingerprints.in_order(docs, "doc_id", "text"), "text", "follower")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.substring("follower", F.lit(1), half))
+    rows = ordered.select("_bucket", "_place", "doc_id", F.length("text").cast("bigint").alias("n_chars"), "text", edited.alias("edited"))
+    rows = rows.withColumn("edited_sha256", F.sha2("edited", 256))
+    both = rows.select("_bucket", "_place", "doc_id", "n_chars", "edited_sha256", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    keys = ["_bucket", "_place", "doc_id", "n_chars", "edited_sha256"]
+    made = fingerprints.fingerprint(both, [*keys, "version"], "text", words)
+    pick = lambda v: F.max(F.when(F.col("version") == v, F.col("codes")))
+    pairs = staged(made.groupBy(*keys).agg(pick(0).alias("own"), pick(1).alias("other")), "fingerprints")
+    return fingerprints.with_next(pairs, "own", "next_codes").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("other")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("other")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next_codes")).alias("near_next"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of near equal bytes."""
+    docs = documents(spark, folder)
+    narrow = docs.withColumns({"size": sharding.text_bytes(), "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary"))})
+    placed = sharding.shard_by_bytes(narrow)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+    )
