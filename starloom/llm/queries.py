@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontaminate, fingerprints, language_id, packing, personal_data, quality, sharding
+from starloom.llm import decontaminate, fingerprints, language_id, markov_model, near_duplicates, packing, personal_data, quality, sharding
 from starloom.llm.batches import remainder, staged
 
 QUALITY_THRESHOLD = 0.3
@@ -116,3 +116,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.link_near_duplicates(documents(spark, folder), width=4)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document; a seventh of the documents is held out of the fit."""
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    scored = markov_model.score_texts(documents(spark, folder), F.coalesce(~held_out, F.lit(True)))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
