@@ -211,3 +211,16 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key
     found = rows.select("node", *sets).join(of_class, sets, "left")
     own = F.when(F.col("node").isNull(), F.col("node")).otherwise(F.coalesce("component_id", "node"))
     return found.select(F.col("node").alias(key), "n_shingles", own.alias("component_id"), F.coalesce(F.col("node") == own, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one document of each group, with all its columns.
+
+    Of rows that share a key one stays; rows without a key all stay.
+    """
+    found = link_near_duplicates(docs, width, percent, key, text)
+    kept = staged(found.where(F.col("kept") & F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows")), "kept")
+    chosen = docs.join(kept, key)
+    repeated = chosen.where("_rows > 1").dropDuplicates([key])
+    rest = chosen.where("_rows = 1").union(repeated).select(docs.columns)
+    return rest.union(docs.where(F.col(key).isNull()))
