@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontaminate, fingerprints, language_id, markov_model, near_duplicates, packing, personal_data, quality, sharding
+from starloom.llm import decontaminate, fingerprints, language_id, markov_model, near_duplicates, packing, personal_data, quality, repeated_passages, sharding
 from starloom.llm.batches import remainder, staged
 
 QUALITY_THRESHOLD = 0.3
@@ -128,3 +128,10 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 7) == 2
     scored = markov_model.score_texts(documents(spark, folder), F.coalesce(~held_out, F.lit(True)))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents hold."""
+    cut = repeated_passages.remove_repeated_passages(documents(spark, folder))
+    removed = F.aggregate(F.zip_with("span_ends", "span_starts", lambda b, a: b - a), F.lit(0).cast("bigint"), lambda x, y: x + y)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("span_starts").cast("bigint").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
