@@ -9,17 +9,18 @@ first. The plan says which ranks of each length go where, and Spark numbers the
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starloom.llm.batches import slices, staged
 
@@ -28,33 +29,58 @@ CAPACITY = 2048
 END_ID = 0
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct splits whose ids a task remembers.
-REMEMBERED = 400_000
+SPACED = re.compile(r"\s (?:\s|\Z)")
+#: Distinct words whose ids a task remembers.
+REMEMBERED = 600_000
+
+
+def byte_ranks(vocabulary: str) -> dict[bytes, int]:
+    """Ids of byte strings from a byte-level vocabulary file.
+
+    The file writes each byte as a character: printable ones as themselves, the others as
+    the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    content = json.loads(vocabulary)
+    added = {t["content"] for t in content.get("added_tokens", [])}
+    return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
 
 
 class Encoder:
-    """Token ids as little-endian 32-bit bytes, each distinct split encoded once."""
+    """Token ids as little-endian 32-bit bytes.
+
+    Tokens start at the space before a word, so a text is cut there and each distinct word
+    encoded once. A text with a space amid other white space goes whole.
+    """
 
     def __init__(self, vocabulary: str):
-        self.find = regex.compile(SPLIT).findall
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
         self.end = np.array([END_ID], "<u4").tobytes()
-        encode = self.tokenizer.encode
+        encode = self.whole
 
         class Known(dict):
-            def __missing__(self, piece: str) -> bytes:
-                ids = np.array(encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            def __missing__(self, word: str) -> bytes:
+                ids = encode(" " + word)
                 if len(self) >= REMEMBERED:
                     self.clear()
-                if len(piece) < 64:
-                    self[piece] = ids
+                if len(word) < 64:
+                    self[word] = ids
                 return ids
 
         self.known = Known()
 
+    def whole(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.known.__getitem__, self.find(text or ""))) + self.end
+        if not text:
+            return self.end
+        if SPACED.search(text):
+            return self.whole(text) + self.end
+        first, *words = text.split(" ")
+        return b"".join([self.whole(first), *map(self.known.__getitem__, words), self.end])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, capacity: int, with_ids: bool) -> DataFrame:
