@@ -6,7 +6,8 @@ low bits are kept, packed, and the share of equal ones, corrected for chance, so
 most false candidates before sets are compared.
 
 A key shared by many classes does not yield all their pairs. First every class is compared
-with the smallest of its bucket. Only where a bucket still holds several components are
+with the most central of its bucket, the one that shares most keys with others: of many
+edited copies, that is the text they were made from. Only where a bucket still holds several components are
 its members compared again, those outside the bucket's largest component with the rest.
 """
 
@@ -30,7 +31,7 @@ ROWS = 4
 BITS = 4
 #: How far below the threshold an estimate may lie for the sets to be compared: the
 #: estimate's standard error is below 0.05.
-MARGIN = 0.25
+MARGIN = 0.2
 REMEMBERED = 400_000
 
 
@@ -186,15 +187,19 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key
     classes = rows.where("n_shingles > 0 and node is not null").groupBy(*sets).agg(F.min("node").alias("node"))
     stand = rows.join(classes, [*sets, "node"], "left_semi").dropDuplicates(["node"]).select("node", "packed", "bands")
     buckets = stand.select("node", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("held")).where("held > 1")
-    shared = staged(buckets.join(centres, "band").select("band", "node", "a", "held"), "buckets")
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("held")).where("held > 1")
+    shared = staged(buckets.join(sizes, "band").select("band", "node", "held"), "buckets")
+    degrees = shared.groupBy("node").agg(F.sum("held").alias("degree"))
+    central = F.max(F.struct("degree", (-F.col("node")).alias("node")))
+    centres = shared.join(degrees, "node").groupBy("band").agg((-central["node"]).alias("a"))
+    shared = staged(shared.join(centres, "band"), "buckets")
     least = percent / 100 - MARGIN
 
-    pairs = shared.where("node != a").select("a", F.col("node").alias("b")).distinct()
+    pairs = shared.where("node != a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
     links = staged(_confirmed(staged(_alike(pairs, stand, least), "pairs"), docs, width, key, text, percent), "confirmed")
     joined = components(links)
 
-    # Members of a bucket that the comparison with its smallest class left apart.
+    # Members of a bucket that the comparison with its most central class left apart.
     member = shared.where("held > 2").join(joined, "node", "left").select("band", "node", "a", F.coalesce("component", "node").alias("part"))
     parts = member.groupBy("band", "part").agg(F.count("*").alias("n"))
     main = parts.groupBy("band").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
