@@ -88,7 +88,7 @@ def neighbour_within_groups(
     across = Window.partitionBy(*group).orderBy(_PID)
     boundary = ends.select(
         *[F.col(c).alias(f"_b_{c}") for c in [_PID, *group]],
-        (F.lag if step > 0 else F.lead)(F.col("_v")).over(across).alias("_from_adjacent"),
+        shift(F.col("_v")).over(across).alias("_from_adjacent"),
     )
     cond = _null_safe_all(group, prefix="_b_")
     joined = bounded_join(marked, boundary, [F.col(_PID)], [F.col(f"_b_{_PID}")], how="left", extra=cond)

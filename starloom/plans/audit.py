@@ -178,7 +178,7 @@ CHECKS: list[tuple[str, str, bool, Callable[[AuditInputs], DataFrame]]] = [
 
 def _distinct_count(c) -> F.Column:
     """Distinct values of a column, NULL counted as one value when present."""
-    return F.countDistinct(c) + F.max(c.isNull().cast("int"))
+    return F.countDistinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
 
 
 def _untrimmed(*cols: str) -> F.Column:

@@ -20,7 +20,7 @@ from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import star as S
 from starloom.schemas import CLEAN_SCHEMAS, EXTRACT_FILES, RAW_SCHEMAS, REPORT_SCHEMAS, TABLE_ORDER
-from starloom.sources.extracts import parse_by_header, parse_positional
+from starloom.sources.extracts import files_named, parse_by_header, parse_positional
 from starloom.sources.warehouse import Warehouse, WriteResult
 
 LOAD_REPORT = "load_order int, table_name string, rows_loaded bigint, status string"
@@ -50,7 +50,7 @@ def load_raw_layer(
     """Load one delivery's six extract files into the raw tables, in fixed order.
 
     Positional reads stop at the first failing file; header reads continue past it
-    (``stop_on_error`` overrides). A failing file leaves its table as it was.
+    (``stop_on_error`` overrides). A failing or missing file leaves its table as it was.
     """
     stop = (not by_header) if stop_on_error is None else stop_on_error
     parse = parse_by_header if by_header else parse_positional
@@ -58,7 +58,14 @@ def load_raw_layer(
     for order, (file_name, table) in enumerate(EXTRACT_FILES, start=1):
         started = _dt.datetime.now()
         ddl = RAW_SCHEMAS[table]
-        parsed = parse(lines, ddl, f"{delivery}/{file_name}")
+        path = f"{delivery}/{file_name}"
+        if files_named(lines, path).isEmpty():
+            missing = f"{wh.name('raw', table)}: {path} is not in the delivery"
+            steps.append(Step(order, table, WriteResult(wh.name("raw", table), None, (_dt.datetime.now() - started).total_seconds(), missing)))
+            if stop:
+                break
+            continue
+        parsed = parse(lines, ddl, path)
         failed = parsed.failures.limit(1).collect()
         if failed:
             bad = failed[0]

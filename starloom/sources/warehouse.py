@@ -27,6 +27,9 @@ from starloom.schemas import MAX_TEXT_LENGTH, struct
 
 LAYERS = ("raw", "clean", "report", "audit")
 
+#: One stored version of a table.
+COMMIT = "layer string, tbl string, location string, committed_at string, ddl string"
+
 
 @dataclass
 class WriteResult:
@@ -111,17 +114,17 @@ class Warehouse:
     def attach(self) -> None:
         """Point every committed table at its latest version (for a new session)."""
         try:
-            log = self.spark.read.schema("layer string, tbl string, location string, committed_at string").json(self.commits)
+            log = self.spark.read.schema(COMMIT).json(f"{self.commits}/*")
         except AnalysisException:
             return
         latest = (
             log.groupBy("layer", "tbl")
-            .agg(F.max_by("location", F.struct("committed_at", "location")).alias("location"))
+            .agg(F.max_by(F.struct("location", "ddl"), F.struct("committed_at", "location")).alias("last"))
             .collect()
         )
         for r in latest:
             if not self.exists(r["layer"], r["tbl"]):
-                self._register(r["layer"], r["tbl"], r["location"])
+                self._register(r["layer"], r["tbl"], r["last"]["location"], r["last"]["ddl"])
 
     # Writes ------------------------------------------------------------------------------
 
@@ -139,10 +142,9 @@ class Warehouse:
             checked = conform(df, ddl).observe(counter, F.count(F.lit(1)).alias("rows"))
             checked.write.mode("errorifexists").parquet(location)
             rows = int(counter.get["rows"])
-            # Record the finished version before repointing, so a process that dies in
-            # between re-attaches the complete new version rather than the old one.
-            self._record(layer, table, location, started)
             self._register(layer, table, location, ddl)
+            # Only a version that the catalog has taken is found again by a later session.
+            self._record(layer, table, location, started, ddl)
         except Exception as exc:  # a failed write leaves the table as it was
             return WriteResult(full, None, _seconds(started), f"{full}: {_first_line(exc)}")
         return WriteResult(full, rows, _seconds(started))
@@ -181,10 +183,10 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS {sql}")
         return full
 
-    def _record(self, layer: str, table: str, location: str, at: _dt.datetime) -> None:
-        row = [(layer, table, location, at.isoformat())]
-        rec = self.spark.createDataFrame(row, "layer string, tbl string, location string, committed_at string")
-        rec.coalesce(1).write.mode("append").json(self.commits)
+    def _record(self, layer: str, table: str, location: str, at: _dt.datetime, ddl: str) -> None:
+        """Note a version in a folder of its own, so that writers never share one."""
+        rec = self.spark.createDataFrame([(layer, table, location, at.isoformat(), ddl)], COMMIT)
+        rec.coalesce(1).write.json(f"{self.commits}/{layer}-{table}-{uuid.uuid4().hex}")
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -220,5 +222,9 @@ def _seconds(started: _dt.datetime) -> float:
 
 
 def _first_line(exc: Exception) -> str:
-    text = str(exc).strip()
-    return text.splitlines()[0][:500] if text else type(exc).__name__
+    """The line that names the cause: errors from the JVM start with the call that failed."""
+    lines = str(exc).strip().splitlines() or [type(exc).__name__]
+    if lines[0].startswith("An error occurred while calling") and len(lines) > 1:
+        causes = [x for x in lines[1:] if x.startswith("Caused by: ")]
+        return (causes[-1] if causes else lines[1]).removeprefix("Caused by: ").removeprefix(": ")[:500]
+    return lines[0][:500]

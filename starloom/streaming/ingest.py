@@ -18,48 +18,43 @@ LINES_SCHEMA = "file_path string, line_no bigint, line string"
 def ingest_batch(wh: Warehouse, report_path: str):
     """foreachBatch handler: load each complete, not yet loaded delivery in folder order."""
 
+    arrived_path = f"{report_path}-lines"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.persist()
-        try:
-            headers = (
-                lines.where(F.col("line_no") == 1)
-                .select(delivery_of(F.col("file_path")).alias("delivery"), "file_path")
-                .distinct()
-                .groupBy("delivery")
-                .agg(F.collect_set("file_path").alias("files"))
-                .collect()
-            )
-            done = _loaded_deliveries(spark, report_path)
-            for row in sorted(headers, key=lambda r: r["delivery"]):
-                delivery = row["delivery"]
-                expected = {f"{delivery}/{name}" for name, _ in EXTRACT_FILES}
-                if delivery in done or not expected <= set(row["files"]):
-                    continue
-                steps = L.load_raw_layer(wh, lines, delivery, by_header=True)
+        # Lines stay until their delivery is complete, however many batches that takes. A
+        # repeated batch overwrites its own folder.
+        batch.write.mode("overwrite").parquet(f"{arrived_path}/batch={batch_id}")
+        stored = spark.read.schema(batch.schema).parquet(f"{arrived_path}/batch=*")
+        arriving = spark.read.schema(batch.schema).parquet(f"{arrived_path}/batch={batch_id}")
+        touched = arriving.select(delivery_of(F.col("file_path")).alias("delivery")).distinct()
+        headers = (
+            stored.where(F.col("line_no") == 1)
+            .select(delivery_of(F.col("file_path")).alias("delivery"), "file_path")
+            .join(touched, "delivery")
+            .groupBy("delivery")
+            .agg(F.collect_set("file_path").alias("files"))
+            .collect()
+        )
+        for row in sorted(headers, key=lambda r: r["delivery"]):
+            delivery = row["delivery"]
+            # Lines that follow a load make the delivery load again, with all of them.
+            if {f"{delivery}/{name}" for name, _ in EXTRACT_FILES} <= set(row["files"]):
+                steps = L.load_raw_layer(wh, stored, delivery, by_header=True)
                 report = L.raw_report(spark, steps).select(F.lit(delivery).alias("delivery"), "*")
                 report.write.mode("overwrite").parquet(f"{report_path}/delivery={delivery}")
-        finally:
-            lines.unpersist()
 
     return handle
 
 
-def _loaded_deliveries(spark: SparkSession, report_path: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.parquet(report_path).select("delivery").distinct().collect()}
-    except Exception:
-        return set()
-
-
 def stream_extract_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Load every delivery arriving as extract lines; returns the per-file load reports."""
     base = stream_folder(spark, "extract_ingest", folder)
     wh = Warehouse(spark)
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", "extract_lines*.parquet")
+    reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(folder)
+    lines = reader.parquet(f"{folder.rstrip('/')}/extract_lines*.parquet")
     writer = lines.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(
         ingest_batch(wh, f"{base}/reports")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import sum_before
@@ -31,7 +32,17 @@ def test_rank_within_groups_matches_brute_force(spark):
         assert got[product] == want, product
 
 
-def test_neighbours_match_lead_and_lag(spark):
+@pytest.fixture
+def unmerged(spark):
+    """Keep small shuffle partitions apart, so that a few rows span several."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_neighbours_match_lead_and_lag(spark, unmerged):
     from pyspark.sql import Window
 
     from starloom.operators.ordered import neighbour_within_groups
@@ -41,6 +52,7 @@ def test_neighbours_match_lead_and_lag(spark):
     rows += [("a", i, i) for i in range(3)] + [(None, i, -i) for i in range(4)] + [("one", 0, 7)]
     df = spark.createDataFrame(rows, "g string, o int, v int").repartition(9)
     w = Window.partitionBy("g").orderBy("o")
+    assert df.orderBy("g", "o").select(F.spark_partition_id()).distinct().count() > 1
     want = df.select("g", "o", F.lead("v").over(w).alias("n"), F.lag("v").over(w).alias("p"))
     nxt = neighbour_within_groups(df, ["g"], [F.col("o").asc()], F.col("v"), "n", 1)
     prv = neighbour_within_groups(df, ["g"], [F.col("o").asc()], F.col("v"), "p", -1)

@@ -7,7 +7,7 @@ import pytest
 from starloom.plans import jobs
 from starloom.plans import reference_sql as R
 
-from conftest import assert_same_rows, duck_rows, rows_of
+from row_checks import assert_same_rows, duck_rows, rows_of
 
 CASES = [
     ("audit_customer_ids", R.AUDIT_CUSTOMER_IDS_SQL),

@@ -7,7 +7,7 @@ import pytest
 from starloom.plans import jobs
 from starloom.plans import reference_sql as R
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 CASES = [
     ("clean_customers", R.CLEAN_CUSTOMERS_SQL, ("dwh_create_date",)),

@@ -13,7 +13,7 @@ from starloom.schemas import TABLE_ORDER
 from starloom.streaming import ingest, sales
 from starloom.streaming.late import late_line_report
 
-from conftest import rows_of
+from row_checks import rows_of
 
 
 @pytest.fixture(scope="module")
