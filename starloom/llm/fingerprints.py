@@ -25,7 +25,7 @@ DRAWS = 16
 SUBSETS = len(FRACTIONS) * DRAWS
 #: Text whose neighbours one task looks up.
 BUCKET_BYTES = 32 << 20
-_CELLS = 4096
+_CELLS = 256
 
 
 def terms(text: Column) -> Column:
@@ -34,19 +34,16 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Terms in the band: ``term`` (hash), ``code`` and ``subsets``, one bit per subset."""
+    """Terms in the band: ``term`` (hash) and its code in each subset that has it, packed."""
     words = docs.select(F.explode(terms(F.col(text))).alias("word")).where("word != ''")
     counted = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
     total = docs.count()
     band = counted.where((F.col("n") >= max(2, LEAST_SHARE * total)) & (F.col("n") <= max(2, MOST_SHARE * total)))
-    bits = [
-        F.when(F.pmod(F.xxhash64("term", F.lit(s)), F.lit(FRACTIONS[s // DRAWS])) == 0, F.lit(1 << s if s < 63 else -(1 << 63))).otherwise(F.lit(0).cast("bigint"))
-        for s in range(SUBSETS)
-    ]
-    subsets = bits[0]
-    for bit in bits[1:]:
-        subsets = subsets.bitwiseOR(bit)
-    return band.select("term", F.hash("term").alias("code"), subsets.alias("subsets")).where("subsets != 0")
+    # Four subsets share a column: exclusive or works on each 16 bits by themselves.
+    code = F.pmod(F.xxhash64("term", F.lit(-1)), F.lit(65535)) + 1
+    held = [F.when(F.pmod(F.xxhash64("term", F.lit(s)), F.lit(FRACTIONS[s // DRAWS])) == 0, F.shiftleft(code, 16 * (s % 4))).otherwise(F.lit(0)) for s in range(SUBSETS)]
+    packed = [held[i].bitwiseOR(held[i + 1]).bitwiseOR(held[i + 2]).bitwiseOR(held[i + 3]) for i in range(0, SUBSETS, 4)]
+    return band.select("term", *[p.cast("bigint").alias(f"_c{i}") for i, p in enumerate(packed)])
 
 
 def fingerprint(rows: DataFrame, keys: Sequence[str], text: str, words: DataFrame) -> DataFrame:
@@ -54,9 +51,9 @@ def fingerprint(rows: DataFrame, keys: Sequence[str], text: str, words: DataFram
     exploded = rows.select(*keys, F.explode_outer(terms(F.col(text))).alias("_word")).withColumn("_term", F.xxhash64("_word"))
     # The lexicon's size is bounded by LEAST_SHARE whatever the number of documents.
     held = exploded.join(F.broadcast(words), F.col("_term") == F.col("term"), "left")
-    one = lambda s: F.bit_xor(F.when(F.getbit("subsets", F.lit(s)) == 1, F.col("code")).otherwise(F.lit(0)))
-    hashed = held.groupBy(*keys).agg(*[one(s).alias(f"_h{s}") for s in range(SUBSETS)])
-    return hashed.select(*keys, F.array(*[f"_h{s}" for s in range(SUBSETS)]).alias("codes"))
+    hashed = held.groupBy(*keys).agg(*[F.coalesce(F.bit_xor(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(SUBSETS // 4)])
+    codes = [F.shiftrightunsigned(f"_c{s // 4}", 16 * (s % 4)).bitwiseAND(F.lit(0xFFFF)).cast("int") for s in range(SUBSETS)]
+    return hashed.select(*keys, F.array(*codes).alias("codes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -67,8 +64,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(codes: Column) -> Column:
-    """Fingerprint as text: 8 hexadecimal digits per subset."""
-    return F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """Fingerprint as text: 4 hexadecimal digits per subset."""
+    return F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 4, "0")), "")
 
 
 def in_order(docs: DataFrame, key: str, text: str) -> DataFrame:
