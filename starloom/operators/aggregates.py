@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "row_count") -> DataFrame:
-    """Frequency of each value of ``col``, NULL included, most frequent first."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name)).orderBy(F.desc(count_name), F.asc_nulls_first(col))
+    """Frequency of each value of ``col``, NULL included."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
@@ -18,11 +18,6 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct()
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of several columns."""
-    return df.select(*cols).distinct()
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "duplicate_count") -> DataFrame:
     """Key values held by more than one row, with their number of rows (NULL is one value)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
@@ -41,17 +36,6 @@ def top_n_per_group(
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def rank_by_larger(
-    df: DataFrame, group: Sequence[str | Column], value: str, rank_name: str = "rank"
-) -> DataFrame:
-    """1 + the number of rows of the same group with a strictly larger ``value``.
-
-    NULL values rank after all others and share one rank.
-    """
-    w = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))
-    return df.withColumn(rank_name, F.rank().over(w))
-
-
 def sort_rows(df: DataFrame, cols: Sequence[str], descending: bool = False) -> DataFrame:
     """Sort on one or more columns; NULL sorts lowest (first ascending, last descending)."""
     order = [F.desc_nulls_last(c) if descending else F.asc_nulls_first(c) for c in cols]

@@ -18,14 +18,6 @@ def check_primary_key(df: DataFrame, key: str, count_name: str = "row_count") ->
     return counts.where((F.col(count_name) > 1) | F.col(key).isNull())
 
 
-def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Whole rows where any listed column is NULL."""
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return df.where(cond)
-
-
 def check_untrimmed(df: DataFrame, cols: Sequence[str], side: str = "both") -> DataFrame:
     """Rows where any listed column has an ASCII space at the given end(s)."""
     cond = None
@@ -87,23 +79,3 @@ def check_date_bounds(df: DataFrame, col: str, low: _dt.date, as_of: _dt.date) -
     """Distinct dates before ``low`` or after ``as_of``; NULL is not returned."""
     c = F.col(col)
     return df.where((c < F.lit(low)) | (c > F.lit(as_of))).select(col).distinct()
-
-
-def find_orphan_facts(
-    fact: DataFrame,
-    dims: Sequence[tuple[DataFrame, str, str]],
-) -> DataFrame:
-    """Fact rows missing any of their dimension rows, with every dimension column.
-
-    ``dims`` holds (dimension, key column, prefix); the dimension columns come back
-    prefixed, NULL on the missing side. Each fact row is tested against every dimension
-    with a left join, so a row missing one dimension is returned as well as one missing all.
-    """
-    out = fact
-    missing = None
-    for dim, key, prefix in dims:
-        renamed = dim.select(*[F.col(c).alias(prefix + c) for c in dim.columns])
-        out = out.join(renamed, F.col(key) == F.col(prefix + key), "left")
-        gone = F.col(prefix + key).isNull()
-        missing = gone if missing is None else missing | gone
-    return out.where(missing)

@@ -23,10 +23,9 @@ from starloom.operators.keys import Sized, measure
 HOT_SAMPLE_FRACTION = 0.01
 #: A key is hot when it holds at least this many left rows (estimated from the sample).
 HOT_KEY_ROWS = 1_000_000
-#: Most salt values given to one hot key.
-MAX_SALTS = 512
-#: Most keys treated as hot; the rest join unsalted, which is still exact.
-MAX_HOT_KEYS = 256
+#: In very large tables a key is hot only from this share of all left rows. So there are at
+#: most 1 / HOT_KEY_SHARE hot keys, and no task gets much more than this share of one.
+HOT_KEY_SHARE = 1e-5
 
 _SALT = "_starloom_salt"
 _NSALT = "_starloom_nsalt"
@@ -51,11 +50,14 @@ def bounded_join(
     how: str = "left",
     extra: Column | None = None,
     hot_key_rows: int | None = None,
+    searched: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_keys[i] == right_keys[i]`` (plus ``extra``).
 
     ``right`` may be a ``Sized`` whose bound is already known; otherwise it is measured
     with one aggregation. Key expressions may be any Column (``rtrim(col)`` and so on).
+    ``searched`` names the table in which to look for hot keys where ``left`` itself is
+    the result of joins that should not run twice.
     """
     spark = left.sparkSession
     sized = size_of(right)
@@ -69,28 +71,17 @@ def bounded_join(
         # A stream cannot be sampled ahead of time; the stream-static join shuffles and
         # adaptive execution splits skewed partitions of each micro-batch.
         return left.join(rdf, _and(conds), how)
-    return salted_join(left, rdf, left_keys, right_keys, how, extra, hot_key_rows)
+    hot = hot_keys(left if searched is None else searched, left_keys, hot_key_rows)
+    return salted_join(left, rdf, left_keys, right_keys, how, extra, hot)
 
 
 def hot_keys(left: DataFrame, keys: Sequence[Column], hot_key_rows: int | None = None) -> list[tuple]:
     """Keys whose estimated left row count reaches ``hot_key_rows``, with a salt count each."""
     names = [f"_starloom_k{i}" for i in range(len(keys))]
-    min_sampled = max(2, int((hot_key_rows or HOT_KEY_ROWS) * HOT_SAMPLE_FRACTION))
-    rows = (
-        left.select(*[k.alias(n) for k, n in zip(keys, names)])
-        .sample(fraction=HOT_SAMPLE_FRACTION, seed=11)
-        .groupBy(*names)
-        .count()
-        .where(F.col("count") >= min_sampled)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    out = []
-    for r in rows:
-        salts = min(MAX_SALTS, max(2, math.ceil(r["count"] / min_sampled)))
-        out.append(tuple(r[n] for n in names) + (salts,))
-    return out
+    sampled = left.select(*[k.alias(n) for k, n in zip(keys, names)]).sample(fraction=HOT_SAMPLE_FRACTION, seed=11)
+    least = max(2, int((hot_key_rows or HOT_KEY_ROWS) * HOT_SAMPLE_FRACTION), int(sampled.count() * HOT_KEY_SHARE))
+    rows = sampled.groupBy(*names).count().where(F.col("count") >= least).collect()
+    return [tuple(r[n] for n in names) + (max(2, math.ceil(r["count"] / least)),) for r in rows]
 
 
 def salted_join(
@@ -100,12 +91,10 @@ def salted_join(
     right_keys: Sequence[Column],
     how: str = "left",
     extra: Column | None = None,
-    hot_key_rows: int | None = None,
-    hot: list[tuple] | None = None,
+    hot: Sequence[tuple] = (),
 ) -> DataFrame:
-    """Shuffle join that splits hot left keys over several tasks."""
+    """Shuffle join that splits the left keys in ``hot`` over several tasks."""
     spark = left.sparkSession
-    hot = hot_keys(left, left_keys, hot_key_rows) if hot is None else hot
     if not hot:
         conds = [lk == rk for lk, rk in zip(left_keys, right_keys)]
         if extra is not None:
@@ -165,7 +154,7 @@ def bounded_left_join_many(
     hot = hot_keys(rdf, right_keys, hot_key_rows)
     if not hot:
         return left.join(rdf, _and(conds), "left")
-    matched = salted_join(rdf, left, right_keys, left_keys, "inner", hot_key_rows=hot_key_rows, hot=hot)
+    matched = salted_join(rdf, left, right_keys, left_keys, "inner", hot=hot)
     distinct_keys = rdf.select(*[k.alias(f"_starloom_dk{i}") for i, k in enumerate(right_keys)]).distinct()
     anti = [lk == F.col(f"_starloom_dk{i}") for i, lk in enumerate(left_keys)]
     unmatched = left.join(distinct_keys, _and(anti), "left_anti")

@@ -1,12 +1,14 @@
 """Column profiles: nulls, distinct counts, untrimmed text and text lengths.
 
-One aggregation per table computes every column's figures in a single pass (the exact
-distinct counts make Catalyst expand each row once per counted column; the approximate
-profile uses HyperLogLog++ sketches instead and stays a plain one-pass aggregation).
+The exact profile counts the values of each column by itself, so Parquet reads one column
+at a time and every figure comes from the counts. The approximate profile takes all
+columns in one pass with HyperLogLog++ sketches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,76 +19,64 @@ from starloom.operators.aggregates import value_counts
 EXACT_DISTINCT_BELOW = 100
 
 
-def profile_table(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
+def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column of ``df`` with its profile figures."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    fields = df.schema.fields
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        if approx_rsd is None:
-            aggs.append(F.countDistinct(c).alias(f"_d{i}"))
-        else:
-            aggs.append(F.approx_count_distinct(c, approx_rsd).alias(f"_d{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(c != F.trim(c)).alias(f"_u{i}"))
-            aggs.append(F.min(F.char_length(c)).alias(f"_lo{i}"))
-            aggs.append(F.max(F.char_length(c)).alias(f"_hi{i}"))
-    wide = df.agg(*aggs)
+    return reduce(DataFrame.unionByName, [_profile_column(df, table_name, f) for f in df.schema.fields])
+
+
+def _profile_column(df: DataFrame, table_name: str, field: T.StructField) -> DataFrame:
+    value, rows = F.col("value"), F.col("n")
+    counted = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    text = isinstance(field.dataType, T.StringType)
+    length = F.char_length(value) if text else F.lit(None)
+    return counted.agg(
+        total(rows).alias("row_count"),
+        total(F.when(value.isNull(), rows)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        (total(F.when(value != F.trim(value), rows)) if text else F.max(F.lit(None)).cast("bigint")).alias("untrimmed_count"),
+        F.min(length).cast("int").alias("min_length"),
+        F.max(length).cast("int").alias("max_length"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+
+def approx_profile_table(df: DataFrame, table_name: str, rsd: float) -> DataFrame:
+    """Rows, nulls and about how many distinct values each column of ``df`` has.
+
+    Columns that the sketch finds small are counted exactly in a second pass over them.
+    """
+    names = df.columns
+    cols = [F.col(f"`{c}`") for c in names]
+    nulls = [F.count_if(c.isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
+    sketches = [F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(cols)]
+    found = df.agg(F.count(F.lit(1)).alias("rows"), *nulls, *sketches).first()
+    small = [i for i in range(len(names)) if found[f"d{i}"] <= 2 * EXACT_DISTINCT_BELOW]
+    exact = df.agg(*[F.countDistinct(cols[i]).alias(f"d{i}") for i in small]).first().asDict() if small else {}
     rows = []
-    for i, f in enumerate(fields):
-        text = isinstance(f.dataType, T.StringType)
-        rows.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.col("_rows").cast("bigint").alias("row_count"),
-                F.col(f"_n{i}").cast("bigint").alias("null_count"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-                (F.col(f"_u{i}") if text else F.lit(None)).cast("bigint").alias("untrimmed_count"),
-                (F.col(f"_lo{i}") if text else F.lit(None)).cast("int").alias("min_length"),
-                (F.col(f"_hi{i}") if text else F.lit(None)).cast("int").alias("max_length"),
-            )
-        )
-    return wide.select(F.inline(F.array(*rows)))
+    for i, name in enumerate(names):
+        counted = exact.get(f"d{i}", EXACT_DISTINCT_BELOW + 1)
+        distinct = counted if counted <= EXACT_DISTINCT_BELOW else found[f"d{i}"]
+        rows.append((table_name, name, found["rows"], found[f"n{i}"], float(distinct)))
+    return df.sparkSession.createDataFrame(rows, "table_name string, column_name string, row_count bigint, null_count bigint, approx_distinct double")
 
 
-def refine_small_distincts(df: DataFrame, profile: DataFrame, table_name: str) -> DataFrame:
-    """Replace approximate distinct counts at or below EXACT_DISTINCT_BELOW by exact ones.
+def value_frequencies(columns: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Every value of the given (table name, column, rows) with its row count and dense rank (1 = most frequent).
 
-    Counting a column's values exactly costs one aggregation over only that column, and
-    only for columns the sketch already found small.
+    Only the distinct row counts are ranked. Few exist, however many values there are: k
+    different counts need k * (k + 1) / 2 rows.
     """
-    small = [
-        r["column_name"]
-        for r in profile.where(F.col("distinct_count") <= EXACT_DISTINCT_BELOW * 2).select("column_name").collect()
+    parts = [
+        value_counts(df, column).select(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(f"`{column}`").cast("string").alias("value"),
+            F.col("row_count").cast("bigint").alias("row_count"),
+        )
+        for table, column, df in columns
     ]
-    if not small:
-        return profile
-    exact = df.agg(*[F.countDistinct(F.col(f"`{c}`")).alias(c) for c in small])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("bigint").alias("exact")) for c in small])
-    exact_rows = exact.select(F.inline(pairs))
-    joined = profile.join(F.broadcast(exact_rows), "column_name", "left")
-    return joined.select(
-        "table_name",
-        "column_name",
-        "row_count",
-        "null_count",
-        F.when(F.col("exact") <= EXACT_DISTINCT_BELOW, F.col("exact")).otherwise(F.col("distinct_count")).alias("distinct_count"),
-        "untrimmed_count",
-        "min_length",
-        "max_length",
-    )
-
-
-def value_frequencies(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """Every value of one column with its row count and dense rank (1 = most frequent)."""
-    counts = value_counts(df, column)
-    w = Window.partitionBy(F.lit(table_name)).orderBy(F.desc("row_count"))
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col(f"`{column}`").cast("string").alias("value"),
-        F.col("row_count").cast("bigint").alias("row_count"),
-        F.dense_rank().over(w).cast("int").alias("rank"),
-    )
+    counts = reduce(DataFrame.unionByName, parts)
+    level = ["table_name", "column_name", "row_count"]
+    order = Window.partitionBy("table_name", "column_name").orderBy(F.desc("row_count"))
+    ranks = counts.select(*level).distinct().withColumn("rank", F.dense_rank().over(order).cast("int"))
+    return counts.join(ranks, level).select("table_name", "column_name", "value", "row_count", "rank")

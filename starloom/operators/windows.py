@@ -37,13 +37,3 @@ def superseded_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def next_value(keys: Sequence[str | Column], order: Sequence[Column], value: Column) -> Column:
     """The value of the next row within the key."""
     return F.lead(value).over(Window.partitionBy(*_cols(keys)).orderBy(*order))
-
-
-def previous_value(keys: Sequence[str | Column], order: Sequence[Column], value: Column) -> Column:
-    """The value of the previous row within the key."""
-    return F.lag(value).over(Window.partitionBy(*_cols(keys)).orderBy(*order))
-
-
-def close_validity_ranges(keys: Sequence[str | Column], order: Sequence[Column], start: Column) -> Column:
-    """End of a version: the day before the next version's start, NULL for the last."""
-    return F.date_sub(next_value(keys, order, start).cast("date"), 1)

@@ -8,10 +8,13 @@ counts are planned by Catalyst as a two-level aggregation keyed on the counted v
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
+from starloom.functions.text import join_key
 from starloom.operators.aggregates import top_n_per_group
 from starloom.operators.ordered import sum_before
 
@@ -226,3 +229,65 @@ def heavy_hitter_products(raw_sales: DataFrame, share: float = 0.005) -> DataFra
     return counts.where(F.col("lines") > F.lit(share * total)).select(
         "sls_prd_key", F.col("lines").cast("double").alias("approx_lines")
     )
+
+
+def customer_rfm_scores(summary: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer buys.
+
+    A score is 1 plus the whole part of five times the share of customers who do worse.
+    Those are counted by running sums over the distinct values, so no task ranks everyone.
+    """
+    scored = summary.where(F.col("sales_amount").isNotNull() & F.col("last_order_date").isNotNull()).select(
+        "customer_key", "customer_id", F.datediff(F.lit(as_of), "last_order_date").alias("recency_days"), "order_count", "sales_amount"
+    )
+    scored = scored.checkpoint()
+    total = scored.count()
+    worst_first = {"recency": F.col("recency_days").desc(), "frequency": F.col("order_count").asc(), "amount": F.col("sales_amount").asc()}
+    for (name, order), value in zip(worst_first.items(), ("recency_days", "order_count", "sales_amount")):
+        levels = scored.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+        worse = sum_before(levels, [], [order], "_n", "_worse")
+        score = (F.floor(F.col("_worse") * 5 / F.lit(max(total, 1))) + 1).cast("int")
+        scored = scored.join(worse.select(value, score.alias(f"{name}_score")), value)
+    return scored.select("customer_key", "customer_id", "recency_days", "order_count", "sales_amount", *[f"{n}_score" for n in worst_first])
+
+
+def products_bought_together(sales: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products most often in the same order as each product, with confidence and lift.
+
+    Each pair of an order is counted once and mirrored after counting.
+    """
+    held = (
+        sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+        .select(F.col("sls_ord_num").alias("order"), join_key("sls_prd_key").alias("product"))
+        .distinct()
+    )
+    orders = held.agg(F.countDistinct("order")).first()[0]
+    sizes = held.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    a, b = held.select("order", F.col("product").alias("a")), held.select("order", F.col("product").alias("b"))
+    pairs = a.join(b, "order").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("order_count"))
+    both = F.array(F.struct(F.col("a").alias("product_number"), F.col("b").alias("companion")), F.struct(F.col("b").alias("product_number"), F.col("a").alias("companion")))
+    mirrored = pairs.select(F.inline(both), "order_count")
+    top = top_n_per_group(mirrored, ["product_number"], [F.desc("order_count"), F.asc("companion")], n)
+    own = sizes.select(F.col("product").alias("product_number"), F.col("orders").alias("_own"))
+    other = sizes.select(F.col("product").alias("companion"), F.col("orders").alias("_other"))
+    confidence = F.col("order_count") / F.col("_own")
+    return top.join(own, "product_number").join(other, "companion").select(
+        "product_number",
+        F.col("rank").cast("int").alias("rank"),
+        "companion",
+        "order_count",
+        confidence.alias("confidence"),
+        (confidence / (F.col("_other") / F.lit(max(orders, 1)))).alias("lift"),
+    )
+
+
+def revenue_restatement_by_month(lines: DataFrame) -> DataFrame:
+    """Revenue of each order month as known after each delivery; ``lines`` carry ``raw_delivered_on``."""
+    known = (
+        lines.where(F.col("sls_order_dt").isNotNull())
+        .groupBy(month_start("sls_order_dt").alias("order_month"), F.col("raw_delivered_on").alias("delivered_on"))
+        .agg(F.count(F.lit(1)).alias("line_count"), _sum("sls_sales").alias("sales_amount"))
+    )
+    # One row per month and delivery is left to order.
+    so_far = Window.partitionBy("order_month").orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, 0)
+    return known.withColumn("sales_to_date", F.sum("sales_amount").over(so_far))

@@ -116,18 +116,22 @@ def product_key_unique(dim_products: DataFrame) -> DataFrame:
     return duplicate_keys(dim_products, ["product_key"])
 
 
+def _orphan() -> F.Column:
+    return F.col("customer_key").isNull() | F.col("product_key").isNull()
+
+
 def orphan_sales(fact: DataFrame, dim_customers: Sized, dim_products: Sized) -> DataFrame:
     """Fact lines missing their customer row, their product row, or both.
 
-    Each dimension is joined on its surrogate key through ``bounded_join``; the
-    dimension columns come back prefixed ``c_`` and ``p_``.
+    A line has a surrogate key exactly when its dimension row exists, so the few lines
+    with a NULL key are picked first and only they are joined, for the columns of the
+    dimension row that they do have, prefixed ``c_`` and ``p_``.
     """
     cdim = Sized(dim_customers.df.select(*[F.col(c).alias("c_" + c) for c in CUSTOMER_COLUMNS]), dim_customers.rows, dim_customers.bytes)
     pdim = Sized(dim_products.df.select(*[F.col(c).alias("p_" + c) for c in PRODUCT_COLUMNS]), dim_products.rows, dim_products.bytes)
-    out = bounded_join(fact, cdim, [F.col("customer_key")], [F.col("c_customer_key")])
+    out = bounded_join(fact.where(_orphan()), cdim, [F.col("customer_key")], [F.col("c_customer_key")])
     out = bounded_join(out, pdim, [F.col("product_key")], [F.col("p_product_key")])
-    missing = F.col("c_customer_key").isNull() | F.col("p_product_key").isNull()
-    return out.where(missing).select(
+    return out.select(
         *FACT_COLUMNS, *["c_" + c for c in CUSTOMER_COLUMNS], *["p_" + c for c in PRODUCT_COLUMNS]
     )
 
@@ -194,8 +198,8 @@ def check_counts(inputs: AuditInputs) -> DataFrame:
 
     Checks that only filter or list one table share one aggregation over it, so the
     sales lines are scanned once for checks 9 to 11, and each other table once for its
-    row-level checks. Key checks (1, 4, 17, 18) and the orphan check need their own
-    grouping or join.
+    row-level checks. Key checks (1, 4, 17, 18) need their own grouping, and the orphan
+    check counts lines with a NULL key.
     """
     clean = inputs.clean
     cust, prod, dem = clean["crm_cust_info"], clean["crm_prd_info"], clean["erp_cust_az12"]
@@ -219,7 +223,7 @@ def check_counts(inputs: AuditInputs) -> DataFrame:
         cat.agg(_untrimmed("cat", "subcat", "maintenance").alias("c15"), _distinct_count(F.col("maintenance")).alias("c16")),
         customer_key_unique(inputs.dim_customers.df).agg(F.count(F.lit(1)).alias("c17")),
         product_key_unique(inputs.dim_products.df).agg(F.count(F.lit(1)).alias("c18")),
-        orphan_sales(inputs.fact, inputs.dim_customers, inputs.dim_products).agg(F.count(F.lit(1)).alias("c19")),
+        inputs.fact.where(_orphan()).agg(F.count(F.lit(1)).alias("c19")),
     ]
     # Each part is a one-row aggregate with columns c<no>; turn each into (check_no, rows)
     # rows and stack the parts.

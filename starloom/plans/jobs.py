@@ -24,7 +24,7 @@ from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import loads as L
 from starloom.plans import star as S
-from starloom.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, TABLE_ORDER
+from starloom.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, REPORT_SCHEMAS, TABLE_ORDER
 from starloom.sources import extracts as X
 from starloom.sources.raw import read_raw, read_table
 from starloom.sources.warehouse import Warehouse
@@ -79,10 +79,23 @@ def build_star(spark: SparkSession, folder: str, load_time: _dt.datetime | None
     return S.build_star(clean_tables(spark, folder, load_time, as_of))
 
 
+def _stored(spark: SparkSession, layer: str, table: str, rows: DataFrame, ddl: str) -> DataFrame:
+    """Replace a stored table by ``rows`` and return it as a reader sees it."""
+    wh = Warehouse(spark)
+    result = wh.safe_refresh(rows, layer, table, ddl)
+    if not result.ok:
+        raise ValueError(result.error)
+    return wh.table(layer, table)
+
+
 # Cleansing ---------------------------------------------------------------------------------
 
+def _clean_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _stored(spark, "clean", table, clean_tables(spark, folder)[table], CLEAN_SCHEMAS[table])
+
+
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_customers(read_raw(spark, folder, "crm_cust_info"), _now())
+    return _clean_stored(spark, folder, "crm_cust_info")
 
 
 def clean_customers_flag_unmapped(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +107,11 @@ def customer_records_discarded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_products(read_raw(spark, folder, "crm_prd_info"), _now())
+    return _clean_stored(spark, folder, "crm_prd_info")
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_sales(read_raw(spark, folder, "crm_sales_details"), _now())
+    return _clean_stored(spark, folder, "crm_sales_details")
 
 
 def clean_sales_chained_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,36 +119,44 @@ def clean_sales_chained_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_demographics(read_raw(spark, folder, "erp_cust_az12"), _now(), AS_OF)
+    return _clean_stored(spark, folder, "erp_cust_az12")
 
 
 def clean_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_locations(read_raw(spark, folder, "erp_loc_a101"), _now())
+    return _clean_stored(spark, folder, "erp_loc_a101")
 
 
 def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), _now())
+    return _clean_stored(spark, folder, "erp_px_cat_g1v2")
 
 
 # Star schema -------------------------------------------------------------------------------
 
-def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+def _customers(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_tables(spark, folder)
     return S.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]).df
 
 
-def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+def _products(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_tables(spark, folder)
     return S.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]).df
 
 
+def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, "report", "dim_customers", _customers(spark, folder), REPORT_SCHEMAS["dim_customers"])
+
+
+def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, "report", "dim_products", _products(spark, folder), REPORT_SCHEMAS["dim_products"])
+
+
 def dim_products_history(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_tables(spark, folder)
     return S.dim_products_history(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]).df
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return build_star(spark, folder).fact_sales()
+    return _stored(spark, "report", "fact_sales", build_star(spark, folder).fact_sales(), REPORT_SCHEMAS["fact_sales"])
 
 
 def fact_sales_as_of_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,11 +240,11 @@ def audit_maintenance_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_customer_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return A.customer_key_unique(dim_customers(spark, folder))
+    return A.customer_key_unique(_customers(spark, folder))
 
 
 def audit_product_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return A.product_key_unique(dim_products(spark, folder))
+    return A.product_key_unique(_products(spark, folder))
 
 
 def audit_orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,6 +320,19 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return N.customer_cohort_retention(build_star(spark, folder).fact_sales())
 
 
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return N.customer_rfm_scores(customer_sales_summary(spark, folder), AS_OF)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return N.products_bought_together(read_raw(spark, folder, "crm_sales_details"))
+
+
+def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals = read_table(spark, folder, "sales_arrivals", "line_id bigint, delivered_on date, " + RAW_SCHEMAS["crm_sales_details"])
+    return N.revenue_restatement_by_month(C.clean_sales(arrivals, carry_raw=["delivered_on"]))
+
+
 def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
     return C.product_cost_history(read_raw(spark, folder, "crm_prd_info"))
 
@@ -327,12 +361,7 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
-    parts = []
-    for name, df in _raw_tables(spark, folder).items():
-        prof = P.profile_table(df, name, approx_rsd=N.APPROX_DISTINCT_RSD)
-        prof = P.refine_small_distincts(df, prof, name)
-        parts.append(prof.withColumn("approx_distinct", F.col("distinct_count").cast("double")))
-    return _union(parts).select("table_name", "column_name", "row_count", "null_count", "approx_distinct")
+    return _union([P.approx_profile_table(df, name, N.APPROX_DISTINCT_RSD) for name, df in _raw_tables(spark, folder).items()])
 
 
 #: Code columns profiled before and after cleansing.
@@ -346,14 +375,9 @@ CODE_COLUMNS = [
 
 
 def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    at = _now()
-    parts = []
-    for table, column in CODE_COLUMNS:
-        raw = read_raw(spark, folder, table)
-        clean = C.clean_demographics(raw, at, AS_OF) if table == "erp_cust_az12" else C.CLEANERS[table](raw, at)
-        parts.append(P.value_frequencies(raw, f"raw.{table}", column))
-        parts.append(P.value_frequencies(clean, f"clean.{table}", column))
-    return _union(parts)
+    raw, clean = _raw_tables(spark, folder), clean_tables(spark, folder)
+    layers = {"raw": raw, "clean": clean}
+    return P.value_frequencies([(f"{layer}.{t}", c, tables[t]) for t, c in CODE_COLUMNS for layer, tables in layers.items()])
 
 
 def preview_table(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -398,7 +422,9 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_load_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales lines of the well-formed files; the others are listed in audit.extract_failures."""
     parsed = X.parse_positional(_lines(spark, folder), RAW_SCHEMAS["crm_sales_details"], "source_crm/sales_details.csv")
+    _stored(spark, "audit", "extract_failures", parsed.failures, "file_path string, first_bad_line bigint")
     return parsed.rows
 
 

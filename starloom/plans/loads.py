@@ -20,7 +20,7 @@ from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import star as S
 from starloom.schemas import CLEAN_SCHEMAS, EXTRACT_FILES, RAW_SCHEMAS, REPORT_SCHEMAS, TABLE_ORDER
-from starloom.sources.extracts import files_named, parse_by_header, parse_positional
+from starloom.sources.extracts import files_named, parse_by_header, parse_positional, read_lines
 from starloom.sources.warehouse import Warehouse, WriteResult
 
 LOAD_REPORT = "load_order int, table_name string, rows_loaded bigint, status string"
@@ -51,6 +51,7 @@ def load_raw_layer(
 
     Positional reads stop at the first failing file; header reads continue past it
     (``stop_on_error`` overrides). A failing or missing file leaves its table as it was.
+    An empty ``delivery`` stands for lines that hold just one delivery.
     """
     stop = (not by_header) if stop_on_error is None else stop_on_error
     parse = parse_by_header if by_header else parse_positional
@@ -58,7 +59,7 @@ def load_raw_layer(
     for order, (file_name, table) in enumerate(EXTRACT_FILES, start=1):
         started = _dt.datetime.now()
         ddl = RAW_SCHEMAS[table]
-        path = f"{delivery}/{file_name}"
+        path = f"{delivery}/{file_name}" if delivery else file_name
         if files_named(lines, path).isEmpty():
             missing = f"{wh.name('raw', table)}: {path} is not in the delivery"
             steps.append(Step(order, table, WriteResult(wh.name("raw", table), None, (_dt.datetime.now() - started).total_seconds(), missing)))
@@ -149,6 +150,24 @@ def write_quality_report(wh: Warehouse, inputs: A.AuditInputs) -> WriteResult:
     return wh.safe_refresh(A.quality_report(inputs), "audit", "quality_report", QUALITY_SCHEMA)
 
 
+def build_warehouse(wh: Warehouse, folder: str, as_of: _dt.date = C.DEFAULT_AS_OF) -> list[Step]:
+    """From a folder of CSV files to a published star schema; returns the outcome per file.
+
+    ``folder`` holds the files of one delivery, each a single file or a folder of parts.
+    A failed file leaves its raw table as it was, and the run goes on without it.
+    """
+    spark = wh.spark
+    files = load_raw_layer(wh, read_lines(spark, folder), "", by_header=True)
+    append_log(wh, spark, log_rows("raw", files))
+    cleaned = load_clean_layer(wh, {t: wh.table("raw", t) for t in TABLE_ORDER}, as_of=as_of)
+    append_log(wh, spark, log_rows("clean", cleaned))
+    published = publish_report_layer(wh)[0] if all(s.result.ok for s in cleaned) else []
+    for result in [s.result for s in cleaned] + published:
+        if not result.ok:
+            raise ValueError(result.error)
+    return files
+
+
 # Load log ------------------------------------------------------------------------------------
 
 def log_rows(layer: str, steps: list[Step]) -> list[tuple]:
@@ -165,5 +184,7 @@ def append_log(wh: Warehouse, spark: SparkSession, rows: list[tuple]) -> DataFra
     """Append log rows to ``audit.load_log`` and return them as a DataFrame."""
     log = spark.createDataFrame(rows, LOG_SCHEMA).withColumn("logged_at", F.localtimestamp())
     wh.ensure("audit", "load_log", LOG_SCHEMA + ", logged_at timestamp_ntz")
-    wh.append_by_name(log, "audit", "load_log")
+    stored = wh.append_by_name(log, "audit", "load_log")
+    if not stored.ok:
+        raise ValueError(stored.error)
     return log.drop("logged_at")

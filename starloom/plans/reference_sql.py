@@ -490,3 +490,29 @@ PROFILE_VALUE_COUNTS_SQL = over_star(
         for layer, source in (("raw", table), ("clean", clean_cte))
     )
 )
+CUSTOMER_RFM_SCORES_SQL = over_lines(
+    f"""SELECT customer_key, customer_id, CAST(recency_days AS INTEGER) AS recency_days, order_count, sales_amount,
+       CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY sales_amount) - 1) // count(*) OVER () AS INTEGER) AS amount_score
+    FROM (SELECT *, {AS_OF_SQL} - last_order_date AS recency_days FROM ({_SUMMARY}) s
+          WHERE sales_amount IS NOT NULL AND last_order_date IS NOT NULL) r"""
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT sls_ord_num AS o, rtrim(sls_prd_key, ' ') AS p FROM crm_sales_details
+              WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+sizes AS (SELECT p, count(*) AS n FROM held GROUP BY p),
+pairs AS (SELECT a.p AS a, b.p AS b, count(*) AS n FROM held a JOIN held b ON a.o = b.o AND a.p <> b.p GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY n DESC, b) AS r FROM pairs)
+SELECT a AS product_number, CAST(r AS INTEGER) AS rank, b AS companion, ranked.n AS order_count,
+       ranked.n / x.n AS confidence,
+       (ranked.n / x.n) / (y.n / (SELECT count(DISTINCT o) FROM held)) AS lift
+FROM ranked JOIN sizes x ON x.p = a JOIN sizes y ON y.p = b WHERE r <= 5"""
+REVENUE_RESTATEMENT_BY_MONTH_SQL = (
+    "WITH " + CLEAN_SALES_CTE.replace("FROM crm_sales_details", ", delivered_on FROM sales_arrivals") + """
+SELECT order_month, delivered_on, line_count, sales_amount,
+       CAST(sum(sales_amount) OVER (PARTITION BY order_month ORDER BY delivered_on) AS BIGINT) AS sales_to_date
+FROM (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, delivered_on, count(*) AS line_count,
+             CAST(sum(sls_sales) AS BIGINT) AS sales_amount
+      FROM clean_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) m"""
+)

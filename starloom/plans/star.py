@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.config import checkpoint_dir
+from starloom.config import broadcast_max_bytes, checkpoint_dir
 from starloom.functions.text import join_key
 from starloom.operators.cleanse import prefer_source
 from starloom.operators.joins import bounded_join, bounded_left_join_many
-from starloom.operators.keys import Sized, assign_surrogate_key
+from starloom.operators.keys import Sized, assign_surrogate_key, measure
 
 FACT_COLUMNS = [
     "order_number",
@@ -165,7 +165,9 @@ def dim_products_history(products: DataFrame, categories: Sized | DataFrame) ->
 # Fact --------------------------------------------------------------------------------------
 
 def _project(dim: Sized, cols: Sequence[Column]) -> Sized:
-    return Sized(dim.df.select(*cols), dim.rows, dim.bytes)
+    """Some columns of a dimension, measured themselves only where the whole one is too big to broadcast."""
+    df = dim.df.select(*cols)
+    return Sized(df, dim.rows, dim.bytes) if dim.bytes <= broadcast_max_bytes(df.sparkSession) else measure(df)
 
 
 def fact_lines(
@@ -195,7 +197,7 @@ def fact_lines(
             [join_key("product_number").alias("_p_num"), F.col("product_key").alias("_p_key")]
             + [F.col(a).alias(f"p_{a}") for a in product_attrs],
         )
-        lines = bounded_join(lines, pdim, [join_key("sls_prd_key")], [F.col("_p_num")])
+        lines = bounded_join(lines, pdim, [join_key("sls_prd_key")], [F.col("_p_num")], searched=sales)
     else:
         pdim = _project(
             product_versions,
@@ -210,7 +212,7 @@ def fact_lines(
         covers = (F.col("_p_start") <= F.col("sls_order_dt")) & (
             F.col("_p_end").isNull() | (F.col("sls_order_dt") <= F.col("_p_end"))
         )
-        lines = bounded_join(lines, pdim, [join_key("sls_prd_key")], [F.col("_p_num")], extra=covers)
+        lines = bounded_join(lines, pdim, [join_key("sls_prd_key")], [F.col("_p_num")], extra=covers, searched=sales)
     return lines.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("_p_key").alias("product_key"),

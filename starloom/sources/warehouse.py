@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starloom.config import warehouse_dir
-from starloom.schemas import MAX_TEXT_LENGTH, struct
+from starloom.schemas import CLEAN_SCHEMAS, MAX_TEXT_LENGTH, RAW_SCHEMAS, struct
 
 LAYERS = ("raw", "clean", "report", "audit")
 
@@ -52,8 +52,9 @@ class Warehouse:
         self.spark = spark
         self.root = (root or warehouse_dir(spark)).rstrip("/")
         self.prefix = prefix
-        self.define_layers()
+        self.define_schemas()
         self.attach()
+        self.define_tables()
 
     # Names and layout ------------------------------------------------------------------
 
@@ -70,13 +71,36 @@ class Warehouse:
     def commits(self) -> str:
         return f"{self.root}/{self.prefix}_commits"
 
-    def define_layers(self, reset: bool = False) -> None:
-        """Create the layer schemas; with ``reset``, drop their tables first."""
+    def define_schemas(self) -> None:
         for layer in LAYERS:
-            schema = self.schema_name(layer)
-            if reset:
-                self.spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_name(layer)}")
+
+    def define_tables(self) -> None:
+        """Create the typed raw and clean tables that do not exist yet, empty."""
+        for layer, schemas in (("raw", RAW_SCHEMAS), ("clean", CLEAN_SCHEMAS)):
+            for table, ddl in schemas.items():
+                self.ensure(layer, table, ddl)
+
+    def define_layers(self, reset: bool = False) -> None:
+        """Create the layers and their typed tables; with ``reset``, start all over from empty ones.
+
+        Files of earlier versions stay where they are.
+        """
+        if reset:
+            for layer in LAYERS:
+                self.spark.sql(f"DROP SCHEMA IF EXISTS {self.schema_name(layer)} CASCADE")
+        self.define_schemas()
+        if reset:
+            for layer, schemas in (("raw", RAW_SCHEMAS), ("clean", CLEAN_SCHEMAS)):
+                for table, ddl in schemas.items():
+                    at = _dt.datetime.now()
+                    location = self._new_version(layer, table, at)
+                    self._register(layer, table, location, ddl)
+                    self._record(layer, table, location, at, ddl)
+        self.define_tables()
+
+    def _new_version(self, layer: str, table: str, at: _dt.datetime) -> str:
+        return f"{self.folder(layer, table)}/v-{at.strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
@@ -100,7 +124,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {full}")
         else:
-            cols = f"({_table_ddl(ddl)})" if ddl else ""
+            cols = f"({_table_ddl(ddl, layer)})" if ddl else ""
             self.spark.sql(f"CREATE TABLE {full} {cols} USING parquet LOCATION '{location}'")
 
     def ensure(self, layer: str, table: str, ddl: str) -> None:
@@ -108,7 +132,7 @@ class Warehouse:
         if not self.exists(layer, table):
             location = f"{self.folder(layer, table)}/base"
             self.spark.sql(
-                f"CREATE TABLE {self.name(layer, table)} ({_table_ddl(ddl)}) USING parquet LOCATION '{location}'"
+                f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({_table_ddl(ddl, layer)}) USING parquet LOCATION '{location}'"
             )
 
     def attach(self) -> None:
@@ -136,10 +160,10 @@ class Warehouse:
         """
         started = _dt.datetime.now()
         full = self.name(layer, table)
-        location = f"{self.folder(layer, table)}/v-{started.strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+        location = self._new_version(layer, table, started)
         counter = Observation(f"rows-{uuid.uuid4().hex}")
         try:
-            checked = conform(df, ddl).observe(counter, F.count(F.lit(1)).alias("rows"))
+            checked = conform(df, ddl, layer).observe(counter, F.count(F.lit(1)).alias("rows"))
             checked.write.mode("errorifexists").parquet(location)
             rows = int(counter.get["rows"])
             self._register(layer, table, location, ddl)
@@ -156,7 +180,7 @@ class Warehouse:
         full = self.name(layer, table)
         counter = Observation(f"rows-{uuid.uuid4().hex}")
         try:
-            conform(df, ddl).observe(counter, F.count(F.lit(1)).alias("rows")).write.insertInto(full, overwrite=True)
+            conform(df, ddl, layer).observe(counter, F.count(F.lit(1)).alias("rows")).write.insertInto(full, overwrite=True)
             rows = int(counter.get["rows"])
         except Exception as exc:
             return WriteResult(full, None, _seconds(started), f"{full}: {_first_line(exc)}")
@@ -189,13 +213,16 @@ class Warehouse:
         rec.coalesce(1).write.json(f"{self.commits}/{layer}-{table}-{uuid.uuid4().hex}")
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the declared columns by name, cast them, and fail on over-long text."""
+def conform(df: DataFrame, ddl: str, layer: str) -> DataFrame:
+    """Select the declared columns by name, cast them, and fail on over-long text.
+
+    Text of the audit layer, such as error messages and paths, may have any length.
+    """
     schema = struct(ddl)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`").cast(f.dataType)
-        if isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.StringType) and layer != "audit":
             too_long = F.char_length(c) > MAX_TEXT_LENGTH
             message = F.concat(F.lit(f"text longer than {MAX_TEXT_LENGTH} characters in {f.name}: "), c)
             c = F.when(too_long, F.raise_error(message).cast("string")).otherwise(c)
@@ -208,10 +235,10 @@ def _same_columns(df: DataFrame, ddl: str) -> bool:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == declared
 
 
-def _table_ddl(ddl: str) -> str:
+def _table_ddl(ddl: str, layer: str) -> str:
     parts = []
     for f in struct(ddl).fields:
-        typ = f"VARCHAR({MAX_TEXT_LENGTH})" if isinstance(f.dataType, T.StringType) else f.dataType.simpleString().upper()
+        typ = f"VARCHAR({MAX_TEXT_LENGTH})" if isinstance(f.dataType, T.StringType) and layer != "audit" else f.dataType.simpleString().upper()
         default = " DEFAULT localtimestamp()" if f.name == "dwh_create_date" else ""
         parts.append(f"`{f.name}` {typ}{default}")
     return ", ".join(parts)

@@ -33,6 +33,7 @@ def duck_rows(sql: str, folder: str, tables: list[str] | None = None) -> list[tu
         "erp_loc_a101",
         "erp_px_cat_g1v2",
         "extract_lines",
+        "sales_arrivals",
     ]
     for n in names:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{folder}/{n}.parquet')")

@@ -7,7 +7,7 @@ import pytest
 from starloom.plans import jobs
 from starloom.plans import reference_sql as R
 
-from row_checks import assert_same_rows, duck_rows, rows_of
+from row_checks import assert_same_rows
 
 CASES = [
     ("audit_customer_ids", R.AUDIT_CUSTOMER_IDS_SQL),
@@ -45,6 +45,9 @@ CASES = [
     ("duplicate_sales_lines", R.DUPLICATE_SALES_LINES_SQL),
     ("profile_columns", R.PROFILE_COLUMNS_SQL),
     ("profile_value_counts", R.PROFILE_VALUE_COUNTS_SQL),
+    ("customer_rfm_scores", R.CUSTOMER_RFM_SCORES_SQL),
+    ("products_bought_together", R.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("revenue_restatement_by_month", R.REVENUE_RESTATEMENT_BY_MONTH_SQL),
 ]
 
 DROP = {"audit_product_date_order": ("dwh_create_date",), "audit_sales_date_order": ("dwh_create_date",),

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import bounded_join
 from starloom.operators.keys import assign_surrogate_key, measure
 from starloom.plans import loads as L
+from starloom.plans.customer_keys import refresh_customers
 from starloom.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, TABLE_ORDER
-from starloom.sources.extracts import parse_by_header, parse_positional
+from starloom.sources.extracts import files_named, parse_by_header, parse_positional, read_lines
 from starloom.sources.raw import read_raw
 from starloom.sources.warehouse import Warehouse
 
@@ -61,7 +61,7 @@ def test_full_refresh_and_append_by_name(spark, tmp_path):
     table = wh.table("clean", "erp_loc_a101")
     assert table.count() == 6
     assert table.where(F.col("dwh_create_date").isNotNull()).count() == 3
-    assert wh.list_tables("clean") == ["erp_loc_a101"]
+    assert wh.list_tables("clean") == sorted(TABLE_ORDER)
 
 
 def test_positional_reader(spark):
@@ -107,6 +107,33 @@ def test_header_reader(spark):
     assert [r.file_path for r in parsed.failures.collect()] == ["d2/source_crm/cust_info.csv"]
 
 
+def test_lines_of_real_files_are_numbered_across_blocks(spark, tmp_path):
+    folder = tmp_path / "csv" / "source_crm" / "cust_info.csv"
+    folder.mkdir(parents=True)
+    for part, n in (("part-0.csv", 5000), ("part-1.csv", 3)):
+        (folder / part).write_text("h\n" + "".join(f"{part},{i}\r\n" for i in range(2, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = read_lines(spark, str(tmp_path / "csv"))
+        rows = files_named(lines, "source_crm/cust_info.csv").where("line_no > 1").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 4999 + 2
+    assert all(r.line == f"{r.file_path.rsplit('/', 1)[1]},{r.line_no}" for r in rows)
+
+
+def test_known_customers_keep_their_key(spark, tmp_path):
+    wh = _wh(spark, tmp_path, "keyed_")
+    ddl = CLEAN_SCHEMAS["crm_cust_info"].removesuffix(", dwh_create_date timestamp_ntz")
+    load = lambda *ids: spark.createDataFrame([(i, f"CS{i}", name, None, "Single", "Male", None) for i, name in ids], ddl)
+    assert refresh_customers(wh, load((5, "A"), (3, "B"), (9, None))).ok
+    for expected in ("new", "unchanged"):
+        assert refresh_customers(wh, load((1, "N"), (3, "B"), (5, "Z"))).ok
+        got = {r.customer_id: (r.customer_key, r.change) for r in wh.table("report", "keyed_customers").collect()}
+        changed = "changed" if expected == "new" else "unchanged"
+        assert got == {3: (1, "unchanged"), 5: (2, changed), 9: (3, "unchanged"), 1: (4, expected)}
+
+
 def test_surrogate_keys_are_dense_under_any_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("a"), (F.col("id") % 13).alias("b")).repartition(17)
     keyed = assign_surrogate_key(df, [F.col("a").asc(), F.col("b").asc()], "k")
@@ -162,9 +189,11 @@ def test_layers_views_and_listing(spark, tmp_path):
     view = wh.publish_view("report", "categories", "SELECT id, cat FROM views_clean.erp_px_cat_g1v2")
     assert spark.table(view).count() == 1
     assert wh.list_tables("report") == []
-    assert wh.list_tables("clean") == ["erp_px_cat_g1v2"]
     wh.define_layers(reset=True)
-    assert wh.list_tables("clean") == []
+    again = _wh(spark, tmp_path, "views_")
+    for layer in ("raw", "clean"):
+        assert again.list_tables(layer) == sorted(TABLE_ORDER)
+        assert all(again.table(layer, t).isEmpty() for t in TABLE_ORDER)
 
 
 def test_load_log_totals(spark, tmp_path, sf001):
