@@ -7,8 +7,11 @@ most false candidates before sets are compared.
 
 A key shared by many classes does not yield all their pairs. First every class is compared
 with the most central of its bucket, the one that shares most keys with others: of many
-edited copies, that is the text they were made from. Only where a bucket still holds several components are
-its members compared again, those outside the bucket's largest component with the rest.
+edited copies, that is the text they were made from. Where a bucket still holds several
+components, those outside its largest one are compared with the rest, but only pairs that
+share one of their rarest shingles. Two sets that are alike differ in few shingles, so one
+of the rarest few must be common to both; an edited copy that strayed too far from its
+origin has too many that hardly any other copy holds, and meets none of the others.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import map_text, staged
+from starloom.llm.batches import map_text, slices, staged
 
 #: Candidates share all ROWS minima of at least one band. At a similarity of 0.8 a pair
 #: escapes with probability (1 - 0.8 ** ROWS) ** BANDS, about 3 in a million.
@@ -128,16 +131,19 @@ def _alike(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return joined.mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, key: str, text: str, percent: int) -> DataFrame:
-    """Pairs whose whole sets have an intersection of ``percent`` of their union."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets(nodes: DataFrame, docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
+    """Whole shingle sets, packed, of the documents in ``nodes``."""
     texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(nodes, "node").dropDuplicates(["node"])
 
     def start() -> Callable:
         known = WordHashes()
         return lambda values: ([s.tobytes() for s in shingle_sets(values, width, known)],)
 
-    sets = staged(map_text(texts, {"shingles": "binary"}, start, binary=True).drop("text"), "shingles")
+    return staged(map_text(texts, {"shingles": "binary"}, start, binary=True).drop("text"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose whole sets have an intersection of ``percent`` of their union."""
 
     def run(batches):
         for batch in batches:
@@ -153,6 +159,48 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, key: str, text: st
     return joined.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, one of which any partner must hold.
+
+    Returns ``node``, ``n`` (size of its set), ``shingle`` and ``rest``, the number of
+    shingles that follow it when the set is ordered from rare to frequent.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "shingles"):
+                held = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column("shingles")]
+                sizes = np.array(list(map(len, held)))
+                nodes = part.column("node").take(pa.array(np.repeat(np.arange(len(held)), sizes)))
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(held))], names=["node", "n", "shingle"])
+
+    single = sets.mapInArrow(run, f"node {dict(sets.dtypes)['node']}, n bigint, shingle bigint")
+    holders = single.groupBy("shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+    ranked = single.join(holders, "shingle").withColumn("rest", F.col("n") - place)
+    return ranked.where((100 * (F.col("rest") + 1) >= percent * F.col("n")) & (F.col("holders") > 1)).drop("holders")
+
+
+def _across(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components whose rarest shingles allow enough common ones.
+
+    ``rare`` has the columns of ``_rarest_shingles``, the component ``part`` of each node
+    and ``outside``, true where it is not in the largest component of some bucket. A
+    shingle's holders are first grouped by size, and paired only within groups that can
+    hold a partner.
+    """
+
+    def possible(rest_y: str, n_y: str) -> Column:
+        return (100 + percent) * (F.least("rest_x", rest_y) + 1) >= percent * (F.col("n_x") + F.col(n_y))
+
+    left = rare.where("outside").select("shingle", *[F.col(c).alias(f"{c}_x") for c in ("node", "part", "n", "rest")])
+    right = rare.select("shingle", F.floor(50 * F.log("n")).alias("size"), *[F.col(c).alias(f"{c}_y") for c in ("node", "part", "n", "rest")])
+    groups = right.groupBy("shingle", "size").agg(F.min("n_y").alias("least_n"), F.max("rest_y").alias("most_rest"))
+    open_to = left.join(groups, "shingle").where(possible("most_rest", "least_n"))
+    across = open_to.join(right, ["shingle", "size"]).where(possible("rest_y", "n_y") & F.expr("part_x != part_y"))
+    return across.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links`` (a, b).
 
@@ -196,21 +244,24 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key
     least = percent / 100 - MARGIN
 
     pairs = shared.where("node != a").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    links = staged(_confirmed(staged(_alike(pairs, stand, least), "pairs"), docs, width, key, text, percent), "confirmed")
+    pairs = staged(_alike(pairs, stand, least), "pairs")
+    ends = lambda df: df.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = staged(_confirmed(pairs, _sets(ends(pairs), docs, width, key, text), percent), "confirmed")
     joined = components(links)
 
     # Members of a bucket that the comparison with its most central class left apart.
-    member = shared.where("held > 2").join(joined, "node", "left").select("band", "node", "a", F.coalesce("component", "node").alias("part"))
+    member = shared.where("held > 2").join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
     parts = member.groupBy("band", "part").agg(F.count("*").alias("n"))
     main = parts.groupBy("band").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
     apart = member.join(main.select("band", F.col("top.part").alias("main")), "band")
-    left = apart.where("part != main").select("band", F.col("node").alias("x"), F.col("part").alias("part_x"), F.col("a"))
-    right = apart.select("band", F.col("node").alias("y"), F.col("part").alias("part_y"))
-    across = left.join(right, "band").where("part_x != part_y and x != a and y != a")
-    more = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = staged(_alike(more, stand, least), "pairs")
-    if not more.isEmpty():
-        joined = components(links.union(_confirmed(more, docs, width, key, text, percent)))
+    apart = staged(apart.groupBy("node", "part").agg(F.max(F.col("part") != F.col("main")).alias("outside")), "apart")
+    if not apart.isEmpty():
+        sets_apart = _sets(apart.select("node"), docs, width, key, text)
+        rare = staged(_rarest_shingles(sets_apart, percent).join(apart, "node"), "rare")
+        more = _across(rare, percent)
+        more = staged(_alike(more, stand, least), "pairs")
+        if not more.isEmpty():
+            joined = components(links.union(_confirmed(more, sets_apart, percent)))
 
     of_class = classes.join(joined, "node", "left").select(*sets, F.coalesce("component", "node").alias("component_id"))
     found = rows.select("node", *sets).join(of_class, sets, "left")
