@@ -261,7 +261,9 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key
         more = _across(rare, percent)
         more = staged(_alike(more, stand, least), "pairs")
         if not more.isEmpty():
-            joined = components(links.union(_confirmed(more, sets_apart, percent)))
+            added = staged(_confirmed(more, sets_apart, percent), "confirmed")
+            if not added.isEmpty():
+                joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(added))
 
     of_class = classes.join(joined, "node", "left").select(*sets, F.coalesce("component", "node").alias("component_id"))
     found = rows.select("node", *sets).join(of_class, sets, "left")
