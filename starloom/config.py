@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     When the session names none (a laptop or a test), a folder under the warehouse is
     used, so materialized data always lands in the storage the session already writes to.
+    On a cluster whose warehouse is a local path that is an error: executors would each
+    write to a disk of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
         named = os.path.join(warehouse_dir(spark), "_checkpoints")
+        if not sc.master.startswith("local") and "://" not in named:
+            raise ValueError(f"{named} is local to one machine: set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
 
