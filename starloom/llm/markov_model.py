@@ -2,9 +2,9 @@
 
 A hidden state emits a word class, and the class emits the word in proportion to its count
 in the corpus. Frequent words are classes of their own; all others share classes by their
-ending. States are trained by Baum-Welch: each step takes another part of the training
-texts, counts expected transitions and emissions in every partition, and adds them up.
-The scaled forward recursion then gives the exact probability of each whole text.
+ending. States are trained by Baum-Welch: each step counts expected transitions and
+emissions over all training texts, partition by partition, and adds them up. The scaled
+forward recursion then gives the exact probability of each whole text.
 
 The vocabulary is never broadcast: counts of frequent words travel with the code, those of
 all others are joined to the texts that hold them.
@@ -30,12 +30,12 @@ FREQUENT = 2000
 ENDINGS = 256
 #: Words whose counts travel with the code.
 CARRIED = 65_536
-#: Parts of the training texts, one per Baum-Welch step; together they are all of them.
+#: Baum-Welch steps, each over all training texts.
 STEPS = 8
-#: What earlier steps' counts still weigh after another step.
-FADE = 0.6
 #: Training cuts texts into stretches of this many tokens.
 STRETCH = 64
+#: Bytes of coded text (two a token) counted at once; so much stays in a processor's cache.
+COUNTED_BYTES = 1 << 18
 #: Expected counts are added as whole numbers, so that their order changes nothing.
 UNIT = 1 << 16
 #: Counted as a token after each text. No word holds white space.
@@ -134,44 +134,41 @@ def first_guess(counts: np.ndarray) -> Markov:
     return Markov.of_counts(np.ones((2, STATES)), np.ones((STATES, STATES)) + 30 * np.eye(STATES), emit, counts)
 
 
-def expected_counts(model: Markov, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over stretches of all sequences at once."""
-    cut = [s[i : i + STRETCH] for s in sequences for i in range(0, len(s), STRETCH)]
-    later = np.array([i > 0 for s in sequences for i in range(0, len(s), STRETCH)], np.int64)
-    lengths = np.fromiter(map(len, cut), np.int64, len(cut))
-    order = np.argsort(-lengths, kind="stable")
-    lengths, later = lengths[order], later[order]
-    classes = np.zeros((len(cut), STRETCH), np.int64)
-    classes[np.arange(STRETCH) < lengths[:, None]] = np.concatenate([cut[i] for i in order])
-    alive = [int((lengths > t).sum()) for t in range(STRETCH)]
-    odds = model.emit.T
-    ahead = np.zeros((STRETCH, len(cut), STATES))
-    scale = np.ones((STRETCH, len(cut)))
-    state = model.start[later]
-    for t, n in enumerate(alive):
-        if not n:
-            break
-        state = (state if t == 0 else state[:n] @ model.move)[:n] * odds[classes[:n, t]]
-        scale[t, :n] = state.sum(axis=1)
-        state = state / scale[t, :n, None]
-        ahead[t, :n] = state
+def expected_counts(model: Markov, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over stretches of all sequences at once.
+
+    ``classes`` holds the sequences one after another, ``lengths`` their lengths.
+    """
+    cuts = -(-lengths // STRETCH)
+    nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    sizes = np.minimum(np.repeat(lengths, cuts) - nth * STRETCH, STRETCH)
+    order = np.argsort(-sizes, kind="stable")
+    begins, later = (np.cumsum(sizes) - sizes)[order], (nth > 0).astype(np.int64)[order]
+    alive = np.searchsorted(-sizes[order], -np.arange(STRETCH)).tolist()
+    # States come first in every array, the stretches of a position lie together.
+    at = [classes[begins[:n] + t] for t, n in enumerate(alive) if n]
+    ahead, odds, scale = [], [], []
+    state = model.start.T[:, later]
+    for t, own in enumerate(at):
+        odds.append(model.emit.take(own, axis=1))
+        state = (state if t == 0 else model.move.T @ state[:, : len(own)]) * odds[t]
+        scale.append(state.sum(axis=0))
+        state /= scale[t]
+        ahead.append(state)
     start, move = np.zeros((2, STATES)), np.zeros((STATES, STATES))
-    emit = np.zeros((STATES, len(model.emit[0])))
-    back = np.ones((len(cut), STATES))
-    for t in range(STRETCH - 1, -1, -1):
-        n, after = alive[t], alive[t + 1] if t + 1 < STRETCH else 0
-        if not n:
-            continue
-        if after:
-            coming = odds[classes[:after, t + 1]] * back[:after] / scale[t + 1, :after, None]
-            move += model.move * (ahead[t, :after].T @ coming)
-            back[:after] = coming @ model.move.T
-        chance = ahead[t, :n] * back[:n]
-        for k in range(STATES):
-            emit[k] += np.bincount(classes[:n, t], chance[:, k], emit.shape[1])
-        if t == 0:
-            for kind in (0, 1):
-                start[kind] = chance[later == kind].sum(axis=0)
+    back = np.ones((STATES, len(order)))
+    chances = [back] * len(at)
+    for t in range(len(at) - 1, -1, -1):
+        if t + 1 < len(at):
+            after = len(at[t + 1])
+            coming = odds[t + 1] * back[:, :after] / scale[t + 1]
+            move += model.move * (ahead[t][:, :after] @ coming.T)
+            back[:, :after] = model.move @ coming
+        chances[t] = ahead[t] * back[:, : len(at[t])]
+    for kind in (0, 1):
+        start[kind] = chances[0][:, later == kind].sum(axis=1)
+    seen, chance = np.concatenate(at), np.concatenate(chances, axis=1)
+    emit = np.stack([np.bincount(seen, c, model.emit.shape[1]) for c in chance])
     return start, move, emit
 
 
@@ -196,38 +193,43 @@ def log_likelihoods(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
     return scores
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, part: Column) -> Markov:
-    """Baum-Welch over all of ``text``; ``part`` (0 to STEPS - 1) says in which step a row is used."""
+def coded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The word classes of each ``text`` and its end, as 16-bit numbers in ``classes``."""
+
+    def run(batches):
+        codes = Codes(vocabulary)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = [[codes[w][0] for w in [*(text or b"").lower().split(), END]] for text in part.column("text").cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array([np.array(f, "<u2").tobytes() for f in found], pa.binary())], names=["classes"])
+
+    return texts.select("text").mapInArrow(run, "classes binary")
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> Markov:
+    """Baum-Welch over ``text``: every step counts all rows."""
     width = FREQUENT + ENDINGS
     prior = vocabulary.class_counts
     model = first_guess(prior)
-    total = np.zeros(2 * STATES + STATES * STATES + STATES * width)
-
-    def unpack(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        a, b = 2 * STATES, 2 * STATES + STATES * STATES
-        return flat[:a].reshape(2, -1), flat[a:b].reshape(STATES, -1), flat[b:].reshape(STATES, -1)
-
-    for step in range(STEPS):
+    a, b = 2 * STATES, 2 * STATES + STATES * STATES
+    sequences = staged(coded(texts, vocabulary), "classes")
+    for _ in range(STEPS):
 
         def run(batches, model=model):
-            codes = Codes(vocabulary)
-            end = codes[END][0]
-            added = np.zeros(len(total))
+            added = np.zeros(b + STATES * width)
             for batch in batches:
-                for piece in slices(batch, "text"):
-                    found = []
-                    for text in piece.column("text").cast(pa.binary()).to_pylist():
-                        words = (text or b"").lower().split()
-                        found.append(np.fromiter((codes[w][0] for w in words), np.int64, len(words)))
-                        found[-1] = np.append(found[-1], end)
-                    added += np.concatenate([x.ravel() for x in expected_counts(model, found)])
+                for piece in slices(batch, "classes", COUNTED_BYTES):
+                    rows = piece.column("classes").to_pylist()
+                    lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // 2
+                    found = expected_counts(model, np.frombuffer(b"".join(rows), "<u2"), lengths)
+                    added += np.concatenate([x.ravel() for x in found])
             cells = np.flatnonzero(added > 1 / UNIT)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array((added[cells] * UNIT).astype(np.int64))], names=["cell", "n"])
 
-        counted = texts.where(part == step).select("text").mapInArrow(run, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect()
-        total *= FADE
-        total[[r["cell"] for r in counted]] += np.array([r["n"] for r in counted], np.float64) / UNIT if counted else 0
-        model = Markov.of_counts(*unpack(total), prior)
+        total = np.zeros(b + STATES * width)
+        for cell, n in sequences.mapInArrow(run, "cell int, n bigint").groupBy("cell").agg(F.sum("n")).collect():
+            total[cell] = n / UNIT
+        model = Markov.of_counts(total[:a].reshape(2, -1), total[a:b].reshape(STATES, -1), total[b:].reshape(STATES, -1), prior)
     return model
 
 
@@ -239,10 +241,10 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     end is scored. Without any training row all words are unseen ones.
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    learned = docs.where(training).select(F.col(key).alias("_key"), F.col(text).alias("text"))
+    learned = docs.where(training).select(F.col(text).alias("text"))
     words = staged(count_words(learned), "words")
     vocabulary = summarize(words)
-    model = train(learned, vocabulary, F.pmod(F.xxhash64("_key", "text"), F.lit(STEPS)))
+    model = train(learned, vocabulary)
 
     def run(batches):
         codes = Codes(vocabulary)
