@@ -102,3 +102,21 @@ def bounded_sample(df: DataFrame, key: Column, most: int, by: Sequence[str] = ()
     thinned = drawn.join(counts, names).where(F.col("_draw") * F.col("_rows") <= 1.3 * most + 20)
     rank = F.row_number().over(Window.partitionBy(*names).orderBy("_draw"))
     return thinned.withColumn("_rank", rank).where(F.col("_rank") <= most).select(*df.columns)
+
+
+def distinct_sample(df: DataFrame, text: str, most: int, by: Sequence[str] = ()) -> DataFrame:
+    """At most ``most`` distinct values of ``text`` per value of ``by``, chosen by their hash.
+
+    Copies of a text count once, however many there are. They are counted by their hash,
+    and only texts that the thinning leaves are shuffled.
+    """
+    group = [F.col(c) for c in by] or [F.lit(0)]
+    names = [f"_group{i}" for i in range(len(group))]
+    groups = [g.alias(n) for g, n in zip(group, names)]
+    hashed = F.xxhash64(text, F.lit(17)).alias("_hash")
+    counts = df.select(*groups, hashed).distinct().groupBy(*names).agg(F.count("*").alias("_texts"))
+    drawn = df.select(text, *by, *groups, hashed).join(F.broadcast(counts), names)
+    draw = F.pmod("_hash", F.lit(1 << 40)) / float(1 << 40)
+    thinned = drawn.where(draw * F.col("_texts") <= 1.3 * most + 20).drop("_texts").distinct()
+    rank = F.row_number().over(Window.partitionBy(*names).orderBy(draw, "_hash", text))
+    return thinned.withColumn("_rank", rank).where(F.col("_rank") <= most).select(text, *by)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import bounded_sample, map_text
+from starloom.llm.batches import distinct_sample, map_text
 
 ORDER = 4
 #: Bounds of the training sample: texts and characters per language.
@@ -187,11 +187,12 @@ def _combine(languages: list[str], letters: str, fitted: list[dict], limits: np.
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model | None:
     """Fit the models on a bounded sample of rows with a text and a language.
 
-    Each language is fitted in a task of its own; the driver gets the finished tables,
-    whose size the sample bounds. None if no row has both a text and a language.
+    Copies of a text count once. Each language is fitted in a task of its own; the driver
+    gets the finished tables, whose size the sample bounds. None if no row has both a text
+    and a language.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sample = bounded_sample(rows, F.col("text"), TEXTS_PER_LANGUAGE, ["lang"])
+    sample = distinct_sample(rows, "text", TEXTS_PER_LANGUAGE, ["lang"])
     so_far = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text").rowsBetween(Window.unboundedPreceding, -1))
     sample = sample.withColumn("_before", F.coalesce(so_far, F.lit(0))).where(F.col("_before") < CHARS_PER_LANGUAGE).drop("_before")
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import bounded_sample, map_text
+from starloom.llm.batches import distinct_sample, map_text
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -172,7 +172,7 @@ def fit_field(counts: Counter, chain: Counter) -> Field:
 
 
 def fit(docs: DataFrame, text: str = "text") -> Field:
-    """Count the potentials on a bounded sample of texts that hold a digit or an @."""
+    """Count the potentials on a bounded sample of distinct texts that hold a digit or an @."""
     hinted = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
 
     def start():
@@ -187,7 +187,7 @@ def fit(docs: DataFrame, text: str = "text") -> Field:
 
         return work
 
-    sampled = map_text(bounded_sample(hinted, F.col("text"), TRAINING_DOCUMENTS), {"marks": "array<string>"}, start)
+    sampled = map_text(distinct_sample(hinted, "text", TRAINING_DOCUMENTS), {"marks": "array<string>"}, start)
     rows = sampled.select(F.explode("marks").alias("mark")).groupBy("mark").count().collect()
     counts, chain = Counter(), Counter()
     for mark, n in rows:
