@@ -1,11 +1,12 @@
 """Find personal data with patterns and a skip-chain conditional random field.
 
 Patterns give the certain spans: e-mail addresses, IP addresses, payment cards and phone
-numbers. The random field then labels the other tokens that hold a digit or an @. Its
-potentials join a token to its neighbour and to the next token with the same characters,
-however far away, so a number that is a phone number in one place is also found where it
-is written in a form that no pattern covers. Sum-product message passing over these loops
-gives each token's probabilities; tokens within certain spans keep their label.
+numbers. The random field then labels the other tokens that hold a digit or an @, in every
+text. Its potentials join a token to its neighbour and to tokens with the same characters,
+however far away, so a number that is a phone number in one place is also
+found where it is written in a form that no pattern covers. Sum-product message passing
+over these loops gives each token's probabilities; tokens within certain spans keep their
+label. Neighbouring tokens of one number make one span.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ HINT = re.compile(r"[0-9@]")
 
 #: Documents from which the field's potentials are counted, at most.
 TRAINING_DOCUMENTS = 20_000
+#: Repeats are looked for among words and numbers of this length or more.
+ALIKE = 7
+#: No number of personal data is longer.
+LONGEST = 19
+#: Chance of each kind for a token whose shape was never seen.
+RARE = 0.01
 #: A token outside the certain spans is taken at this probability or more.
 CONFIDENT = 0.9
 ROUNDS = 8
@@ -75,46 +82,66 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
 
 @dataclass
 class Tokens:
-    """Tokens with a digit or an @, with their shape, identity and certain label (0: none)."""
+    """Tokens with a digit or an @, with their shape, digits and certain label (0: none)."""
 
     places: list[tuple[int, int]]
     shapes: list[tuple]
-    same: list[str]
+    digits: list[str]
     labels: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
 
 
+def repeats(words: list[str], digits: list[str], runs: list[int], labels: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of tokens with the same characters: with a certain one if there is any, else with the one before."""
+    keys = [d if run >= 0 and len(d) >= ALIKE else w for w, d, run in zip(words, digits, runs)]
+    known: dict[str, int] = {}
+    for i in np.flatnonzero(labels).tolist():
+        known.setdefault(keys[i], i)
+    pairs, last = [], {}
+    for i in np.flatnonzero(labels == 0).tolist():
+        if len(keys[i]) >= ALIKE:
+            other = known.get(keys[i], last.get(keys[i]))
+            if other is not None:
+                pairs.append((other, i))
+            last[keys[i]] = i
+    return pairs
+
+
 def tokens_of(text: str, spans: list[tuple[str, int, int]]) -> Tokens:
-    places, shapes, same = [], [], []
+    places, shapes, words, digits = [], [], [], []
     for m in TOKEN.finditer(text):
         start, end = m.span()
         while end > start and text[end - 1] in ".,;:!?)\"'":
             end -= 1
+        while start < end and text[start] in "\"'":
+            start += 1
         word = text[start:end]
-        digits = "".join(filter(str.isdigit, word))
+        own = "".join(c for c in word if c in "0123456789")
         places.append((start, end))
         letters = any(map(str.isalpha, word))
-        shapes.append(("@" in word, letters, min(len(digits), 20), min(word.count("."), 4), min(word.count("-"), 3), word[:1] in "+("))
-        same.append(word.lower() if letters or len(digits) < 7 else digits)
-    labels = np.zeros(len(places), np.int64)
+        shapes.append(("@" in word, letters, min(len(own), 20), min(word.count("."), 4), min(word.count("-"), 3), word[:1] in "+("))
+        words.append(word.lower())
+        digits.append(own)
+    labels, within = np.zeros(len(places), np.int64), [-1] * len(places)
     order = sorted(spans, key=lambda s: s[1])
     at = 0
     for i, (start, end) in enumerate(places):
         while at < len(order) and order[at][2] <= start:
             at += 1
         if at < len(order) and order[at][1] < end:
-            labels[i] = KINDS.index(order[at][0]) + 1
-    chain = [(i, i + 1) for i in range(len(places) - 1) if text[places[i][1] : places[i + 1][0]].isspace()]
-    last: dict[str, int] = {}
-    skip = []
-    for i, identity in enumerate(same):
-        if len(identity) >= 7:
-            if identity in last:
-                skip.append((last[identity], i))
-            last[identity] = i
+            labels[i], within[i] = KINDS.index(order[at][0]) + 1, at
+    chain, runs = [], []
+    for i, (start, _) in enumerate(places):
+        near = i > 0 and text[places[i - 1][1] : start].replace(")", "").isspace()
+        if near:
+            chain.append((i - 1, i))
+        if shapes[i][0] or shapes[i][1] or not digits[i]:
+            runs.append(-1)
+        else:
+            runs.append(runs[-1] if near and runs[-1] >= 0 and within[i - 1] == within[i] else i)
     pairs = lambda x: np.array(x, np.int64).reshape(-1, 2)
-    return Tokens(places, shapes, same, labels, pairs(chain), pairs(skip))
+    return Tokens(places, shapes, digits, labels, pairs(chain), pairs(repeats(words, digits, runs, labels)))
 
 
 @dataclass
@@ -125,31 +152,39 @@ class Field:
     chain: np.ndarray
     skip: np.ndarray
 
-    def probabilities(self, tokens: Tokens) -> np.ndarray:
-        """Of each token's labels, by message passing over neighbours and repeats."""
+    def probabilities(self, texts: list[Tokens]) -> list[np.ndarray]:
+        """Of each token's labels, by message passing over neighbours and repeats of all texts at once."""
         states = len(KINDS) + 1
-        unseen = np.array([0.96] + [0.01] * len(KINDS))
-        nodes = np.array([self.shapes.get(s, unseen) for s in tokens.shapes])
-        fixed = tokens.labels > 0
-        nodes[fixed] = np.eye(states)[tokens.labels[fixed]] + 1e-9
-        edges = np.concatenate((tokens.chain, tokens.skip))
-        bonds = np.concatenate((np.tile(self.chain, (len(tokens.chain), 1, 1)), np.tile(self.skip, (len(tokens.skip), 1, 1))))
+        starts = np.cumsum([0, *(len(t.places) for t in texts)])
+        if not starts[-1]:
+            return [np.zeros((0, states)) for _ in texts]
+        unseen = np.array([1 - RARE * len(KINDS)] + [RARE] * len(KINDS))
+        nodes = np.array([self.shapes.get(s, unseen) for t in texts for s in t.shapes])
+        labels = np.concatenate([t.labels for t in texts])
+        fixed = labels > 0
+        nodes[fixed] = np.eye(states)[labels[fixed]] + 1e-9
+        nodes = np.log(nodes)
+        chain, skip = (np.concatenate([getattr(t, kind) + at for t, at in zip(texts, starts)]) for kind in ("chain", "skip"))
+        edges = np.concatenate((chain, skip))
         source = np.concatenate((edges[:, 0], edges[:, 1]))
         target = np.concatenate((edges[:, 1], edges[:, 0]))
-        bonds = np.concatenate((bonds, bonds.transpose(0, 2, 1)))
         back = np.roll(np.arange(len(source)), len(edges))
+        cuts = np.cumsum([len(chain), len(skip), len(chain)])
         messages = np.full((len(source), states), 1 / states)
-        for _ in range(ROUNDS):
-            log = np.log(nodes)
-            np.add.at(log, target, np.log(messages))
-            sent = log[source] - np.log(messages[back])
+
+        def gathered():
+            heard = np.log(messages)
+            return nodes + np.stack([np.bincount(target, heard[:, k], len(nodes)) for k in range(states)], axis=1)
+
+        for _ in range(ROUNDS if len(edges) else 0):
+            sent = gathered()[source] - np.log(messages[back])
             sent = np.exp(sent - sent.max(axis=1, keepdims=True))
-            messages = np.einsum("es,est->et", sent, bonds) + 1e-12
+            bonds = (self.chain, self.skip, self.chain.T, self.skip.T)
+            messages = np.concatenate([part @ bond for part, bond in zip(np.split(sent, cuts), bonds)]) + 1e-12
             messages /= messages.sum(axis=1, keepdims=True)
-        log = np.log(nodes)
-        np.add.at(log, target, np.log(messages))
+        log = gathered()
         out = np.exp(log - log.max(axis=1, keepdims=True))
-        return out / out.sum(axis=1, keepdims=True)
+        return np.split(out / out.sum(axis=1, keepdims=True), starts[1:-1])
 
 
 def fit_field(counts: Counter, chain: Counter) -> Field:
@@ -199,19 +234,36 @@ def fit(docs: DataFrame, text: str = "text") -> Field:
     return fit_field(counts, chain)
 
 
-def added_spans(text: str, spans: list[tuple[str, int, int]], field: Field) -> list[tuple[str, int, int]]:
+def possible(kind: str, word: str, digits: str) -> bool:
+    """Whether a labelled token or number can be of its kind. The pattern of IP addresses misses none."""
+    if kind == "email":
+        return "@" in word
+    return len(digits) >= ALIKE if kind == "phone" else kind == "card" and 13 <= len(digits) <= LONGEST and luhn(digits)
+
+
+def added_spans(text: str, tokens: Tokens, chances: np.ndarray) -> list[tuple[str, int, int]]:
     """Spans of tokens that the field labels although no pattern does."""
-    tokens = tokens_of(text, spans)
-    # Without a repeat of a certain token there is nothing that a pattern could have missed.
-    if not len(tokens.skip) or not ((tokens.labels[tokens.skip] > 0).sum(axis=1) == 1).any():
-        return []
-    chances = field.probabilities(tokens)
-    out = []
-    for i in np.flatnonzero(tokens.labels == 0):
-        label = int(chances[i].argmax())
-        if label and chances[i, label] >= CONFIDENT:
-            out.append((KINDS[label - 1], *tokens.places[i]))
-    return out
+    best = chances.argmax(axis=1)
+    sure = (tokens.labels == 0) & (best > 0) & (chances.max(axis=1) >= CONFIDENT)
+    near = set(tokens.chain[:, 1].tolist())
+    found: list[list] = []
+    for i in np.flatnonzero(sure).tolist():
+        kind, digits = KINDS[best[i] - 1], tokens.digits[i]
+        if found and found[-1][0] == kind != "email" and found[-1][4] == i - 1 and i in near:
+            held = found[-1][3]
+            if len(held + digits) <= (15 if kind == "phone" else LONGEST) and min(len(held), len(digits)) < ALIKE:
+                found[-1][2:] = tokens.places[i][1], held + digits, i
+                continue
+        found.append([kind, *tokens.places[i], digits, i])
+    return [(kind, a, b) for kind, a, b, digits, _ in found if possible(kind, text[a:b], digits)]
+
+
+def all_spans(texts: list[str | None], field: Field) -> tuple[list[list], list[list]]:
+    """The certain spans of each text, and those together with the ones that the field adds."""
+    certain = [certain_spans(t or "") for t in texts]
+    tokens = [tokens_of(t or "", s) for t, s in zip(texts, certain)]
+    more = [s + added_spans(t or "", k, c) for t, s, k, c in zip(texts, certain, tokens, field.probabilities(tokens))]
+    return certain, more
 
 
 def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
@@ -224,8 +276,7 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
             return [f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), *s[1:]))]
 
         def work(texts):
-            certain = [certain_spans(t or "") for t in texts]
-            more = [s + added_spans(t, s, field) if s else s for t, s in zip(texts, certain)]
+            certain, more = all_spans(texts, field)
             return [listed(s) for s in certain], [listed(s) for s in more]
 
         return work
@@ -235,18 +286,17 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
 
 def mask_personal_data(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
     """Replace each span of personal data in ``text`` by its kind in angle brackets."""
-    def mask(value: str | None) -> str | None:
-        spans = certain_spans(value) if value else []
+    def mask(value: str | None, spans: list[tuple[str, int, int]]) -> str | None:
         if not spans:
             return value
         out, at = [], 0
-        for kind, start, end in sorted(spans + added_spans(value, spans, field), key=lambda s: s[1]):
+        for kind, start, end in sorted(spans, key=lambda s: s[1]):
             if start >= at:
                 out += [value[at:start], f"<{kind.upper()}>"]
             at = max(at, end)
         return "".join([*out, value[at:]])
 
     def start():
-        return lambda texts: ([mask(t) for t in texts],)
+        return lambda texts: ([mask(t, s) for t, s in zip(texts, all_spans(texts, field)[1])],)
 
     return map_text(docs, {text: "string"}, start, text).select(docs.columns)
