@@ -36,7 +36,7 @@ TRAINING_DOCUMENTS = 20_000
 ALIKE = 7
 #: No number of personal data is longer.
 LONGEST = 19
-#: Chance of each kind for a token whose shape was never seen.
+#: Chance of each kind for a token whose shape was never seen in it, however often elsewhere.
 RARE = 0.01
 #: A token outside the certain spans is taken at this probability or more.
 CONFIDENT = 0.9
@@ -203,7 +203,8 @@ def fit_field(counts: Counter, chain: Counter) -> Field:
     # Repeats of one string are one thing: another label is a thousand times less likely.
     skip = np.full((states, states), 0.001) + 0.999 * np.eye(states)
     skip[0, 1:] = skip[1:, 0] = 0.0005
-    return Field({s: v / v.sum() for s, v in shapes.items()}, np.clip(lift, 0.05, 20), skip)
+    # Each label keeps a share of every shape, so that the size of the sample does not outweigh a repeat.
+    return Field({s: (1 - RARE * states) * v / v.sum() + RARE for s, v in shapes.items()}, np.clip(lift, 0.05, 20), skip)
 
 
 def fit(docs: DataFrame, text: str = "text") -> Field:
