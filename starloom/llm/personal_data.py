@@ -2,8 +2,8 @@
 
 Patterns give the certain spans: e-mail addresses, IP addresses, payment cards and phone
 numbers. The random field then labels the other tokens that hold a digit or an @, in every
-text. Its potentials join a token to its neighbour and to tokens with the same characters,
-however far away, so a number that is a phone number in one place is also
+text. Its potentials join a token to its neighbour and to tokens with the same characters
+or final digits, however far away, so a number that is a phone number in one place is also
 found where it is written in a form that no pattern covers. Sum-product message passing
 over these loops gives each token's probabilities; tokens within certain spans keep their
 label. Neighbouring tokens of one number make one span.
@@ -32,7 +32,7 @@ HINT = re.compile(r"[0-9@]")
 
 #: Documents from which the field's potentials are counted, at most.
 TRAINING_DOCUMENTS = 20_000
-#: Repeats are looked for among words and numbers of this length or more.
+#: Numbers are the same if they end with this many equal digits.
 ALIKE = 7
 #: No number of personal data is longer.
 LONGEST = 19
@@ -92,20 +92,53 @@ class Tokens:
     skip: np.ndarray
 
 
+def ending_digits(digits: list[str], first: int, last: int) -> str:
+    """The final digits of tokens ``first`` to ``last``, at least ``LONGEST`` if there are as many."""
+    out = ""
+    while last >= first and len(out) < LONGEST:
+        out, last = digits[last] + out, last - 1
+    return out
+
+
 def repeats(words: list[str], digits: list[str], runs: list[int], labels: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of tokens with the same characters: with a certain one if there is any, else with the one before."""
-    keys = [d if run >= 0 and len(d) >= ALIKE else w for w, d, run in zip(words, digits, runs)]
+    """Pairs of tokens that stand for the same: equal words, and parts of numbers that end alike.
+
+    ``runs`` has the first token of the number that each token may belong to, -1 for words.
+    Tokens are paired with a certain one if there is any, else with the one before.
+    """
+    keys = []
+    for i, word in enumerate(words):
+        number = ending_digits(digits, runs[i], i) if runs[i] >= 0 else ""
+        keys.append((number[-ALIKE:], number) if len(number) >= ALIKE else (word, "") if len(word) >= ALIKE else None)
     known: dict[str, int] = {}
     for i in np.flatnonzero(labels).tolist():
-        known.setdefault(keys[i], i)
-    pairs, last = [], {}
+        if keys[i]:
+            known.setdefault(keys[i][0], i)
+    pairs, last = set(), {}
     for i in np.flatnonzero(labels == 0).tolist():
-        if len(keys[i]) >= ALIKE:
-            other = known.get(keys[i], last.get(keys[i]))
-            if other is not None:
-                pairs.append((other, i))
-            last[keys[i]] = i
-    return pairs
+        if not keys[i]:
+            continue
+        key, own = keys[i]
+        other = known.get(key, last.get(key))
+        last[key] = i
+        if other is None:
+            continue
+        if not own:
+            pairs.add((other, i))
+            continue
+        there, equal = keys[other][1], ALIKE
+        while equal < min(len(own), len(there)) and own[-equal - 1] == there[-equal - 1]:
+            equal += 1
+        # Pair the tokens that hold the same digits, from the last one backwards.
+        at, passed, held = i, 0, len(digits[other])
+        while passed < equal and (passed + len(digits[at]) <= equal or equal == len(there)):
+            while held <= passed:
+                other -= 1
+                held += len(digits[other])
+            if other != at:
+                pairs.add((other, at))
+            passed, at = passed + len(digits[at]), at - 1
+    return sorted(pairs)
 
 
 def tokens_of(text: str, spans: list[tuple[str, int, int]]) -> Tokens:
