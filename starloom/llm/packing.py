@@ -48,16 +48,25 @@ def byte_ranks(vocabulary: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
 
 
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Ids of the strings that the vocabulary file takes whole wherever a text holds them."""
+    return {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", [])}
+
+
 class Encoder:
     """Token ids as little-endian 32-bit bytes.
 
     Tokens start at the space before a word, so a text is cut there and each distinct word
-    encoded once. A text with a space amid other white space goes whole.
+    encoded once. A text with a space amid other white space goes whole. Added tokens such as
+    ``<|endoftext|>`` have one id of their own, and the text between them is encoded by itself.
     """
 
     def __init__(self, vocabulary: str):
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
         self.end = np.array([END_ID], "<u4").tobytes()
+        self.added = {t: np.array([i], "<u4").tobytes() for t, i in added_tokens(vocabulary).items()}
+        # The longest of those that start at one place is taken.
+        self.cuts = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         encode = self.whole
 
         class Known(dict):
@@ -75,12 +84,17 @@ class Encoder:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
+        parts = self.cuts.split(text or "") if self.cuts else [text or ""]
+        return b"".join([self.added[p] if i % 2 else self.between(p) for i, p in enumerate(parts)]) + self.end
+
+    def between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if not text:
-            return self.end
+            return b""
         if SPACED.search(text):
-            return self.whole(text) + self.end
+            return self.whole(text)
         first, *words = text.split(" ")
-        return b"".join([self.whole(first), *map(self.known.__getitem__, words), self.end])
+        return b"".join([self.whole(first), *map(self.known.__getitem__, words)])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, capacity: int, with_ids: bool) -> DataFrame:
