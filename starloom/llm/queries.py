@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontaminate, fingerprints, language_id, markov_model, near_duplicates, packing, personal_data, quality, repeated_passages, sharding
+from starloom.llm import centroids, decontaminate, fingerprints, jaccard_regions, language_id, markov_model, near_duplicates, packing, personal_data, quality, repeated_passages, sharding
 from starloom.llm.batches import remainder, staged
 
 QUALITY_THRESHOLD = 0.3
@@ -135,3 +135,14 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(documents(spark, folder))
     removed = F.aggregate(F.zip_with("span_ends", "span_starts", lambda b, a: b - a), F.lit(0).cast("bigint"), lambda x, y: x + y)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("span_starts").cast("bigint").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents within a Jaccard distance of a fifth, over five-word shingles."""
+    return jaccard_regions.join_close_documents(documents(spark, folder), width=5, percent=80)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each vector after five rounds around 40 centroids."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"), clusters=40, rounds=5)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroids.centroid_digest().alias("centroid_sha256"))
