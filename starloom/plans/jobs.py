@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.config import scratch_path
 from starloom.functions.text import join_key
 from starloom.operators import profile as P
 from starloom.operators.aggregates import duplicate_keys, preview_rows
@@ -23,6 +25,7 @@ from starloom.plans import analytics as N
 from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import loads as L
+from starloom.plans import sales_months as M
 from starloom.plans import star as S
 from starloom.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, REPORT_SCHEMAS, TABLE_ORDER
 from starloom.sources import extracts as X
@@ -328,9 +331,12 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return N.products_bought_together(read_raw(spark, folder, "crm_sales_details"))
 
 
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sales_arrivals", "line_id bigint, delivered_on date, " + RAW_SCHEMAS["crm_sales_details"])
+
+
 def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    arrivals = read_table(spark, folder, "sales_arrivals", "line_id bigint, delivered_on date, " + RAW_SCHEMAS["crm_sales_details"])
-    return N.revenue_restatement_by_month(C.clean_sales(arrivals, carry_raw=["delivered_on"]))
+    return N.revenue_restatement_by_month(C.clean_sales(_arrivals(spark, folder), carry_raw=["delivered_on"]))
 
 
 def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,6 +500,12 @@ def append_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("clean", "erp_loc_a101")
 
 
+def refresh_changed_sales_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by order month after a first load and every later delivery, in a warehouse of its own."""
+    wh = Warehouse(spark, scratch_path(spark, "sales-months"), f"months_{uuid.uuid4().hex[:8]}_")
+    return M.load_deliveries(wh, _arrivals(spark, folder), first_load_before=AS_OF)
+
+
 def publish_report_layer(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark)
     steps = L.load_clean_layer(wh, _raw(spark, folder), as_of=AS_OF)
