@@ -66,9 +66,15 @@ def clean_customers(raw: DataFrame, load_time: Column | _dt.datetime | None = No
     Names are trimmed; marital status and gender are decoded. With
     ``flag_unmapped_codes`` an unlisted code becomes 'error' instead of 'Unknown'.
     """
-    latest = latest_customer_records(raw)
+    return standardize_customers(latest_customer_records(raw), load_time, flag_unmapped_codes)
+
+
+def standardize_customers(
+    records: DataFrame, load_time: Column | _dt.datetime | None = None, flag_unmapped_codes: bool = False
+) -> DataFrame:
+    """The cleansing of each record by itself, for records that are already one per customer."""
     decode = flag_unmapped if flag_unmapped_codes else map_codes
-    return latest.select(
+    return records.select(
         "cst_id",
         "cst_key",
         F.trim("cst_firstname").alias("cst_firstname"),
