@@ -24,9 +24,11 @@ from starloom.operators.cleanse import filter_range
 from starloom.plans import analytics as N
 from starloom.plans import audit as A
 from starloom.plans import clean as C
+from starloom.plans import erp_matches as E
 from starloom.plans import loads as L
 from starloom.plans import sales_months as M
 from starloom.plans import star as S
+from starloom.plans import validity as V
 from starloom.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, REPORT_SCHEMAS, TABLE_ORDER
 from starloom.sources import extracts as X
 from starloom.sources.raw import read_raw, read_table
@@ -405,6 +407,16 @@ def unmatched_erp_records(spark: SparkSession, folder: str) -> DataFrame:
     return _union(out)
 
 
+def suggest_customers_for_erp_records(spark: SparkSession, folder: str) -> DataFrame:
+    customers = _clean(spark, folder, "crm_cust_info")
+    sources = ("erp_cust_az12", "erp_loc_a101")
+    return _union([E.suggest_customers(_clean(spark, folder, t), customers).select(F.lit(t).alias("source"), "*") for t in sources])
+
+
+def product_validity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return V.product_validity_conflicts(read_raw(spark, folder, "crm_prd_info"))
+
+
 def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder, "crm_sales_details")
     return duplicate_keys(raw, raw.columns, "copies")

@@ -435,6 +435,40 @@ UNMATCHED_ERP_RECORDS_SQL = over_star(
        SELECT 'erp_loc_a101', l.cid FROM clean_locations l
        WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE rtrim(c.cst_key, ' ') = rtrim(l.cid, ' '))"""
 )
+SUGGEST_CUSTOMERS_FOR_ERP_RECORDS_SQL = over_star(
+    """SELECT source, cid, cst_id, cst_key, distance FROM (
+         SELECT u.source, u.cid, c.cst_id, c.cst_key, CAST(levenshtein(rtrim(u.cid, ' '), rtrim(c.cst_key, ' ')) AS INTEGER) AS distance,
+                min(distance) OVER (PARTITION BY u.source, u.cid) AS least
+         FROM (SELECT DISTINCT source, cid FROM records WHERE cid IS NOT NULL) u, clean_customers c
+         WHERE NOT EXISTS (SELECT 1 FROM clean_customers x WHERE rtrim(x.cst_key, ' ') = rtrim(u.cid, ' '))
+           AND c.cst_key IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM records r WHERE r.source = u.source AND rtrim(r.cid, ' ') = rtrim(c.cst_key, ' '))) pairs
+       WHERE distance = least AND distance <= 3""".replace(
+        "records", "(SELECT 'erp_cust_az12' AS source, cid FROM clean_demographics UNION ALL SELECT 'erp_loc_a101', cid FROM clean_locations)"
+    )
+)
+PRODUCT_VALIDITY_CONFLICTS_SQL = """
+WITH versions AS (
+  SELECT prd_key, CAST(prd_start_dt AS DATE) AS a, CAST(prd_end_dt AS DATE) AS b
+  FROM (SELECT DISTINCT * FROM crm_prd_info) p
+  WHERE prd_key IS NOT NULL AND prd_start_dt IS NOT NULL
+    AND (prd_end_dt IS NULL OR CAST(prd_end_dt AS DATE) >= CAST(prd_start_dt AS DATE))),
+horizon AS (  -- the day after a product's last date: what covers it never ends
+  SELECT prd_key, min(a) AS first_day, greatest(max(a), max(coalesce(b, a))) + 1 AS last_day FROM versions GROUP BY prd_key),
+days AS (
+  SELECT h.prd_key, h.last_day, CAST(h.day AS DATE) AS day, count(v.a) AS n
+  FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS day FROM horizon) h
+  LEFT JOIN versions v ON v.prd_key = h.prd_key AND h.day >= v.a AND (v.b IS NULL OR h.day <= v.b)
+  GROUP BY ALL),
+runs AS (
+  SELECT *, least(n, 2) AS kind,
+         day - CAST(row_number() OVER (PARTITION BY prd_key, least(n, 2) ORDER BY day) AS INTEGER) AS run
+  FROM days)
+SELECT prd_key, CASE kind WHEN 0 THEN 'gap' ELSE 'overlap' END AS kind, min(day) AS from_date,
+       CASE WHEN max(day) < last_day THEN max(day) END AS to_date, CAST(max(n) AS INTEGER) AS max_versions
+FROM runs r WHERE kind <> 1
+GROUP BY prd_key, r.kind, run, last_day
+HAVING r.kind = 2 OR max(day) < last_day"""
 DUPLICATE_SALES_LINES_SQL = """
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales,
        sls_quantity, sls_price, count(*) AS copies

@@ -42,6 +42,8 @@ CASES = [
     ("product_cost_history", R.PRODUCT_COST_HISTORY_SQL),
     ("products_in_id_range", R.PRODUCTS_IN_ID_RANGE_SQL),
     ("unmatched_erp_records", R.UNMATCHED_ERP_RECORDS_SQL),
+    ("suggest_customers_for_erp_records", R.SUGGEST_CUSTOMERS_FOR_ERP_RECORDS_SQL),
+    ("product_validity_conflicts", R.PRODUCT_VALIDITY_CONFLICTS_SQL),
     ("duplicate_sales_lines", R.DUPLICATE_SALES_LINES_SQL),
     ("profile_columns", R.PROFILE_COLUMNS_SQL),
     ("profile_value_counts", R.PROFILE_VALUE_COUNTS_SQL),
