@@ -25,6 +25,7 @@ from starloom.plans import analytics as N
 from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import erp_matches as E
+from starloom.plans import live_views as W
 from starloom.plans import loads as L
 from starloom.plans import sales_months as M
 from starloom.plans import star as S
@@ -530,6 +531,18 @@ def publish_report_layer(spark: SparkSession, folder: str) -> DataFrame:
     return _row_counts(spark, wh, [("report", t) for t in ("dim_customers", "dim_products", "fact_sales")])
 
 
+def live_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact read from views that were published before the clean layer was loaded."""
+    wh = Warehouse(spark, scratch_path(spark, "live-views"), f"live_{uuid.uuid4().hex[:8]}_")
+    for view in W.publish_live_views(wh):
+        if not spark.table(view).isEmpty():
+            raise ValueError(f"{view} has rows, but nothing is loaded yet")
+    steps = L.load_clean_layer(wh, _raw(spark, folder), as_of=AS_OF)
+    if not steps[-1].result.ok:
+        raise ValueError(steps[-1].result.error)
+    return wh.table("report", "fact_sales")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark)
     result = L.write_quality_report(wh, audit_inputs(spark, folder))

@@ -20,7 +20,8 @@ from starloom.plans import audit as A
 from starloom.plans import clean as C
 from starloom.plans import star as S
 from starloom.schemas import CLEAN_SCHEMAS, EXTRACT_FILES, RAW_SCHEMAS, REPORT_SCHEMAS, TABLE_ORDER
-from starloom.sources.extracts import files_named, parse_by_header, parse_positional, read_lines
+from starloom.sources.csv_files import read_csv
+from starloom.sources.extracts import files_named, parse_by_header, parse_positional
 from starloom.sources.warehouse import Warehouse, WriteResult
 
 LOAD_REPORT = "load_order int, table_name string, rows_loaded bigint, status string"
@@ -80,6 +81,24 @@ def load_raw_layer(
     return steps
 
 
+def load_csv_files(wh: Warehouse, folder: str) -> list[Step]:
+    """Load the CSV files of one delivery folder into the raw tables by header, in fixed order.
+
+    Each file may be a folder of parts. A failing or missing file leaves its table as it was.
+    """
+    steps: list[Step] = []
+    for order, (file_name, table) in enumerate(EXTRACT_FILES, start=1):
+        started, path = _dt.datetime.now(), f"{folder.rstrip('/')}/{file_name}"
+        rows = read_csv(wh.spark, path, RAW_SCHEMAS[table])
+        if rows is None:
+            name = wh.name("raw", table)
+            result = WriteResult(name, None, (_dt.datetime.now() - started).total_seconds(), f"{name}: {path} is missing")
+        else:
+            result = wh.safe_refresh(rows, "raw", table, RAW_SCHEMAS[table])
+        steps.append(Step(order, table, result))
+    return steps
+
+
 def seed_raw_layer(wh: Warehouse, raw: Mapping[str, DataFrame]) -> list[Step]:
     """Truncate and fill the raw tables from already typed extracts."""
     return [
@@ -157,7 +176,7 @@ def build_warehouse(wh: Warehouse, folder: str, as_of: _dt.date = C.DEFAULT_AS_O
     A failed file leaves its raw table as it was, and the run goes on without it.
     """
     spark = wh.spark
-    files = load_raw_layer(wh, read_lines(spark, folder), "", by_header=True)
+    files = load_csv_files(wh, folder)
     append_log(wh, spark, log_rows("raw", files))
     cleaned = load_clean_layer(wh, {t: wh.table("raw", t) for t in TABLE_ORDER}, as_of=as_of)
     append_log(wh, spark, log_rows("clean", cleaned))
