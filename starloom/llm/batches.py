@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.config import scratch_path
+from starloom.config import broadcast_max_bytes, scratch_path
 
 #: Text handed to a Python function at once. A longer single text still goes whole.
 SLICE_BYTES = 8 << 20
@@ -83,6 +83,12 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """Store ``df``, and mark it for broadcast if its counted rows stay within the session's bound."""
+    stored = staged(df, "small")
+    return F.broadcast(stored) if stored.count() * row_bytes <= broadcast_max_bytes(df.sparkSession) else stored
+
+
 def remainder(key: Column, n: int) -> Column:
     """crc32 of a key's text, modulo ``n``: splits rows the same way on every run."""
     return F.crc32(key.cast("string")) % n

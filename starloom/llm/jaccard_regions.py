@@ -9,10 +9,10 @@ first common shingle among the first few of both, which bounds these boundary co
 
 Within a region the most central document becomes the pivot, and its distances to the others
 are taken. Documents close to it join its component at once, so that thousands of edited
-copies need no comparison with each other. What a region still holds besides its largest
-component gives the next, more numerous pivots, and they are compared only with documents
-in the window that the triangle inequality leaves: distances to the last pivot of two close
-documents differ by no more than the radius. This goes on until every region is settled.
+copies need no comparison with each other. If a region still holds several components, more
+pivots follow, and they are compared only with documents of other components in the window
+that the triangle inequality leaves: distances to the last pivot of two close documents
+differ by no more than the radius. This goes on until every region is settled.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.config import broadcast_max_bytes
-from starloom.llm.batches import map_text, slices, staged
+from starloom.llm.batches import broadcast_if_small, map_text, slices, staged
 from starloom.llm.near_duplicates import WordHashes, components, shingle_sets
 
 #: Shingles put last because many documents hold them. Any choice gives the same result;
@@ -51,7 +50,7 @@ def frequent_shingles(docs: DataFrame, width: int, text: str) -> np.ndarray:
             for part in slices(batch, "text"):
                 for s in shingle_sets(part.column("text").cast(pa.binary()).to_pylist(), width, known):
                     if len(s):
-                        sets[int(s.sum(dtype=np.uint64))] = s[: len(s) // 3 + 1]
+                        sets[int(s.sum(dtype=np.uint64))] = s
                 held = sum(map(len, sets.values()))
                 if held > GATHERED:
                     yield counted(list(sets.values()))
@@ -132,8 +131,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int, text: str, key:
 
         return work
 
-    # Few documents have a partner, so their keys are mostly small enough for Spark to broadcast.
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted.select("key").distinct(), "key", "left_semi")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted.select("key").distinct()), "key", "left_semi")
     made = map_text(texts, {"set": "bigint", "shingles": "binary"}, start, binary=True).drop("text")
     return staged(made.join(wanted, ["key", "set"]).select("set", "n", "shingles"), "shingles")
 
@@ -149,25 +147,27 @@ def _distance() -> Column:
 def _pivots(members: DataFrame, number: int) -> DataFrame:
     """The next pivots of each region that is not settled, ``number`` of them at most.
 
-    A region is settled when all its members are in one component. Members outside its
-    largest component come first, and of these the most central ones.
+    A region is settled when all its members are in one component. The most central members
+    come first: most others are close to them, and join their component without being
+    compared with each other.
     """
-    parts = members.groupBy("region", "part").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("region").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    first = Window.partitionBy("region").orderBy(F.col("part") == F.col("main"), F.desc("degree"), "set")
-    ranked = members.join(largest, "region").withColumn("place", F.row_number().over(first))
-    return ranked.where(F.col("place") <= number).drop("main", "parts")
+    open_regions = members.groupBy("region").agg(F.min("part").alias("one"), F.max("part").alias("other")).where("one < other").select("region")
+    central = Window.partitionBy("region").orderBy(F.desc("degree"), "set")
+    ranked = members.join(open_regions, "region").withColumn("place", F.row_number().over(central))
+    return ranked.where(F.col("place") <= number)
 
 
 def _candidates(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a pivot and another member of its region that may be close."""
-    p = pivots.select("region", *[F.col(c).alias(f"p_{c}") for c in ("set", "n", "short", "part", "least", "most")])
+    """Pairs (a, b) of a pivot and another member of its region that may be close.
+
+    Where the region's shingle is the first common one, only the rest of each set, from that
+    shingle on, can be common. For any close pair that is enough in at least one region.
+    """
+    p = pivots.select("region", *[F.col(c).alias(f"p_{c}") for c in ("set", "n", "rest", "part", "least", "most")])
     radius = F.lit(1 - percent / 100 + 1e-9)
-    smaller = F.when(F.col("n") < F.col("p_n"), F.col("short")).when(F.col("n") > F.col("p_n"), F.col("p_short")).otherwise(F.col("short") & F.col("p_short"))
     may = (
         (F.col("part") != F.col("p_part"))
-        & smaller
-        & (100 * F.least("n", "p_n") >= percent * F.greatest("n", "p_n"))
+        & ((100 + percent) * F.least("rest", "p_rest") >= percent * (F.col("n") + F.col("p_n")))
         & (F.col("least") - F.col("p_most") <= radius)
         & (F.col("p_least") - F.col("most") <= radius)
     )
@@ -182,24 +182,22 @@ def _next_members(members: DataFrame, pivots: DataFrame, distances: DataFrame, l
     left = left.withColumns({"a": F.least("set", "pivot"), "b": F.greatest("set", "pivot")}).join(distances, ["a", "b"], "left")
     left = left.join(links, "set", "left")
     return left.select(
-        "region", "set", "n", "short", "degree", F.coalesce("component", "set").alias("part"),
+        "region", "set", "n", "rest", "degree", F.coalesce("component", "set").alias("part"),
         F.coalesce("least", F.lit(0.0)).alias("least"), F.coalesce("most", F.lit(1.0)).alias("most"),
     )
 
 
 def _shared_regions(classes: DataFrame, percent: int) -> DataFrame:
-    """``region``, ``set``, ``n`` and ``short`` where a region holds two sets that may be close.
+    """``region``, ``set``, ``n`` and ``rest`` where a region holds two sets that may be close.
 
-    ``short`` marks regions in which even a set of the same size or a larger one can have its
-    first common shingle: a smaller set can lack fewer shingles.
+    ``rest`` counts a set's shingles from the region's one on. The smaller of two close sets
+    has enough of them for a partner of its own size, so a region without such a set is empty.
     """
-    reach = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
-    spread = classes.select("set", "n", reach.alias("reach"), F.posexplode("front").alias("place", "region"))
-    spread = spread.select("region", "set", "n", (F.col("place") < F.col("reach")).alias("short"))
-    held = spread.groupBy("region").agg(F.count("*").alias("held"), F.max("short").alias("any"))
-    held = staged(held.where("held > 1 and any").select("region", "held"), "held")
-    if 16 * held.count() <= broadcast_max_bytes(classes.sparkSession):
-        held = F.broadcast(held)
+    spread = classes.select("set", "n", F.posexplode("front").alias("place", "region"))
+    spread = spread.select("region", "set", "n", (F.col("n") - F.col("place")).alias("rest"))
+    smaller = (100 + percent) * F.col("rest") >= 2 * percent * F.col("n")
+    held = spread.groupBy("region").agg(F.count("*").alias("held"), F.max(smaller).alias("any"))
+    held = broadcast_if_small(held.where("held > 1 and any").select("region", "held"), row_bytes=16)
     return staged(spread.join(held, "region"), "regions")
 
 
@@ -208,7 +206,7 @@ def _components_of_close(classes: DataFrame, docs: DataFrame, width: int, percen
     shared = _shared_regions(classes, percent)
     degrees = shared.groupBy("set").agg(F.sum("held").alias("degree"))
     unknown = [F.col("set").alias("part"), F.lit(0.0).alias("least"), F.lit(1.0).alias("most")]
-    members = staged(shared.join(degrees, "set").select("region", "set", "n", "short", "degree", *unknown), "members")
+    members = staged(shared.join(degrees, "set").select("region", "set", "n", "rest", "degree", *unknown), "members")
     number, links, tried = 1, None, None
     while True:
         pivots = staged(_pivots(members, number), "pivots")
