@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import map_text, slices, staged
+from starloom.llm.batches import broadcast_if_small, map_text, slices, staged
 
 #: Candidates share all ROWS minima of at least one band. At a similarity of 0.8 a pair
 #: escapes with probability (1 - 0.8 ** ROWS) ** BANDS, about 3 in a million.
@@ -132,8 +132,8 @@ def _alike(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
 
 def _sets(nodes: DataFrame, docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
-    """Whole shingle sets, packed, of the documents in ``nodes``."""
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(nodes, "node").dropDuplicates(["node"])
+    """Whole shingle sets, packed, of the documents in ``nodes``: one for each row with such a key."""
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(broadcast_if_small(nodes), "node", "left_semi")
 
     def start() -> Callable:
         known = WordHashes()
@@ -256,7 +256,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key
     apart = member.join(main.select("band", F.col("top.part").alias("main")), "band")
     apart = staged(apart.groupBy("node", "part").agg(F.max(F.col("part") != F.col("main")).alias("outside")), "apart")
     if not apart.isEmpty():
-        sets_apart = _sets(apart.select("node"), docs, width, key, text)
+        sets_apart = _sets(apart.select("node"), docs, width, key, text).dropDuplicates(["node"])
         rare = staged(_rarest_shingles(sets_apart, percent).join(apart, "node"), "rare")
         more = _across(rare, percent)
         more = staged(_alike(more, stand, least), "pairs")
