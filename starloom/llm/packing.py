@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import slices, staged
+from starloom.llm.batches import broadcast_if_small, slices, staged
 
 CAPACITY = 2048
 #: The id after each document.
@@ -218,7 +218,7 @@ def pack(
     runs, _ = plan(counts, capacity)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_task.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(offsets, ["task", "length"]).withColumn("place", F.col("place") + F.col("before")).drop("task", "before")
+    ranked = pieces.join(broadcast_if_small(offsets), ["task", "length"]).withColumn("place", F.col("place") + F.col("before")).drop("task", "before")
 
     table = np.array(sorted(runs), np.int64).reshape(-1, 5)
 
