@@ -173,6 +173,11 @@ class Warehouse:
             return WriteResult(full, None, _seconds(started), f"{full}: {_first_line(exc)}")
         return WriteResult(full, rows, _seconds(started))
 
+    def adopt(self, layer: str, table: str, location: str, ddl: str) -> None:
+        """Make a folder that something else writes, such as a stream, the table's current version."""
+        self._register(layer, table, location, ddl)
+        self._record(layer, table, location, _dt.datetime.now(), ddl)
+
     def full_refresh(self, df: DataFrame, layer: str, table: str, ddl: str) -> WriteResult:
         """Empty the table and fill it from ``df`` (INSERT OVERWRITE), so reruns add nothing."""
         started = _dt.datetime.now()

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from starloom.config import scratch_path
 from starloom.plans import loads as L
 from starloom.schemas import EXTRACT_FILES
 from starloom.sources.extracts import delivery_of
@@ -15,50 +20,64 @@ REPORT_SCHEMA = "delivery string, load_order int, table_name string, rows_loaded
 LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
 
-def ingest_batch(wh: Warehouse, report_path: str):
-    """foreachBatch handler: load each complete, not yet loaded delivery in folder order."""
+def _arrived(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(f"{LINES_SCHEMA}, part string").parquet(f"{base}/lines").withColumn("delivery", delivery_of(F.col("file_path")))
+
 
-    arrived_path = f"{report_path}-lines"
+def keep_lines(base: str):
+    """foreachBatch handler: store arriving lines by delivery. A repeated batch overwrites its own."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Lines stay until their delivery is complete, however many batches that takes. A
-        # repeated batch overwrites its own folder.
-        batch.write.mode("overwrite").parquet(f"{arrived_path}/batch={batch_id}")
-        stored = spark.read.schema(batch.schema).parquet(f"{arrived_path}/batch=*")
-        arriving = spark.read.schema(batch.schema).parquet(f"{arrived_path}/batch={batch_id}")
-        touched = arriving.select(delivery_of(F.col("file_path")).alias("delivery")).distinct()
-        headers = (
-            stored.where(F.col("line_no") == 1)
-            .select(delivery_of(F.col("file_path")).alias("delivery"), "file_path")
-            .join(touched, "delivery")
-            .groupBy("delivery")
-            .agg(F.collect_set("file_path").alias("files"))
-            .collect()
-        )
-        for row in sorted(headers, key=lambda r: r["delivery"]):
-            delivery = row["delivery"]
-            # Lines that follow a load make the delivery load again, with all of them.
-            if {f"{delivery}/{name}" for name, _ in EXTRACT_FILES} <= set(row["files"]):
-                steps = L.load_raw_layer(wh, stored, delivery, by_header=True)
-                report = L.raw_report(spark, steps).select(F.lit(delivery).alias("delivery"), "*")
-                report.write.mode("overwrite").parquet(f"{report_path}/delivery={delivery}")
+        # The prefix keeps names like 001 from being read back as numbers.
+        placed = batch.withColumn("part", F.concat(F.lit("d-"), delivery_of(F.col("file_path"))))
+        placed.write.mode("overwrite").partitionBy("part").parquet(f"{base}/lines/batch={batch_id}")
 
     return handle
 
 
+def complete_deliveries(lines: DataFrame, loaded: set[str]) -> list[str]:
+    """Deliveries that hold all six files from the first line on without a gap, in folder order."""
+    files = lines.where(~F.col("delivery").isin(list(loaded))).groupBy("delivery", "file_path")
+    whole = files.agg(F.max("line_no").alias("last"), F.countDistinct("line_no").alias("n")).where("last = n")
+    found = whole.groupBy("delivery").agg(F.collect_set("file_path").alias("files")).collect()
+    return sorted(r["delivery"] for r in found if {f"{r['delivery']}/{name}" for name, _ in EXTRACT_FILES} <= set(r["files"]))
+
+
+def load_deliveries(wh: Warehouse, base: str) -> None:
+    """Load every complete delivery that has no report yet, in folder order.
+
+    A delivery older than one that is loaded already gets its report, but the raw tables keep
+    the newer rows: it is loaded into a warehouse of its own.
+    """
+    spark = wh.spark
+    try:
+        loaded = {r["delivery"] for r in spark.read.schema(REPORT_SCHEMA).parquet(f"{base}/reports").select("delivery").distinct().collect()}
+    except AnalysisException:  # nothing is loaded yet
+        loaded = set()
+    lines = _arrived(spark, base)
+    for delivery in complete_deliveries(lines, loaded):
+        late = bool(loaded) and delivery < max(loaded)
+        target = Warehouse(spark, scratch_path(spark, "late-delivery"), f"late_{uuid.uuid4().hex[:8]}_") if late else wh
+        own = lines.where(F.col("part") == f"d-{delivery}").select("file_path", "line_no", "line")
+        steps = L.load_raw_layer(target, own, delivery, by_header=True)
+        rows = [(delivery, s.order, f"{wh.schema_name('raw')}.{s.table}", s.result.rows, s.status) for s in steps]
+        digest = hashlib.sha1(delivery.encode()).hexdigest()[:16]
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/reports/report={digest}")
+        loaded.add(delivery)
+
+
 def stream_extract_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Load every delivery arriving as extract lines; returns the per-file load reports."""
+    """Load every delivery arriving as extract lines; returns the per-file load reports.
+
+    Lines are only stored while they arrive. Deliveries are loaded once everything that is
+    there has been read, so one that is spread over several batches is loaded whole, and once.
+    """
     base = stream_folder(spark, "extract_ingest", folder)
-    wh = Warehouse(spark)
     reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(f"{folder.rstrip('/')}/extract_lines*.parquet")
-    writer = lines.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(
-        ingest_batch(wh, f"{base}/reports")
-    )
-    run_to_end(writer)
-    return spark.read.parquet(f"{base}/reports").select(
-        "delivery", "load_order", "table_name", "rows_loaded", "status"
-    )
+    run_to_end(lines.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(keep_lines(base)))
+    load_deliveries(Warehouse(spark), base)
+    reports = spark.read.schema(REPORT_SCHEMA).parquet(f"{base}/reports")
+    return reports.select("delivery", "load_order", "table_name", "rows_loaded", "status")

@@ -10,7 +10,9 @@ from starloom.operators.joins import bounded_join
 from starloom.operators.keys import Sized
 from starloom.plans import clean as C
 from starloom.plans import star as S
+from starloom.schemas import CLEAN_SCHEMAS
 from starloom.sources.raw import read_raw
+from starloom.sources.warehouse import Warehouse, conform
 from starloom.streaming.common import latest_per_key, read_stream, run_to_end, stream_folder
 
 QUALITY_CHECKS = [
@@ -29,9 +31,13 @@ def clean_sales_stream(lines: DataFrame) -> DataFrame:
 
 
 def stream_clean_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Append cleansed lines to a clean sales table as they arrive; returns the table."""
-    base = stream_folder(spark, "clean_sales", folder)
-    cleaned = clean_sales_stream(read_stream(spark, folder, "crm_sales_details", files_per_batch))
+    """Append cleansed lines to the clean sales table as they arrive; returns the table.
+
+    The stream's sink keeps its own record of finished batches, so no line is lost or doubled.
+    Its folder becomes the current version of ``clean.crm_sales_details`` after each run.
+    """
+    base, ddl = stream_folder(spark, "clean_sales", folder), CLEAN_SCHEMAS["crm_sales_details"]
+    cleaned = conform(clean_sales_stream(read_stream(spark, folder, "crm_sales_details", files_per_batch)), ddl, "clean")
     writer = (
         cleaned.writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/checkpoint")
@@ -39,7 +45,9 @@ def stream_clean_sales(spark: SparkSession, folder: str, files_per_batch: int |
         .outputMode("append")
     )
     run_to_end(writer)
-    return spark.read.parquet(f"{base}/table")
+    wh = Warehouse(spark)
+    wh.adopt("clean", "crm_sales_details", f"{base}/table", ddl)
+    return wh.table("clean", "crm_sales_details")
 
 
 def _dimensions(spark: SparkSession, folder: str) -> tuple[Sized, Sized]:

@@ -37,6 +37,7 @@ def test_stream_clean_sales_equals_batch_and_resumes(spark, arrivals, sf001):
     assert rows_of(first.drop("dwh_create_date")) == want
     again = sales.stream_clean_sales(spark, arrivals, files_per_batch=1)
     assert rows_of(again.drop("dwh_create_date")) == want
+    assert rows_of(spark.table("clean.crm_sales_details").drop("dwh_create_date")) == want
 
 
 def test_stream_fact_sales_equals_batch(spark, arrivals, sf001):
@@ -72,6 +73,26 @@ def test_stream_extract_ingest_loads_each_delivery_once(spark, arrivals):
     assert rows_of(ingest.stream_extract_ingest(spark, arrivals)) == first
 
 
+def test_deliveries_load_whole_once_and_in_order(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
+    def arrive(rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/extract_lines-1.parquet")
+    whole = ingest.L.raw_report(spark, ingest.L.load_raw_layer(ingest.Warehouse(spark), jobs._lines(spark, sf001), "drop_000", by_header=True))
+    newer = lines.withColumn("file_path", F.replace("file_path", F.lit("drop_000"), F.lit("drop_007"))).where("file_path like 'drop_007%'")
+    # All headers come first, and the other lines in later files of the same run.
+    arrive(newer.where("line_no < 4"))
+    arrive(newer.where("line_no >= 4"))
+    first = ingest.stream_extract_ingest(spark, str(tmp_path), files_per_batch=1)
+    assert rows_of(first.drop("delivery")) == rows_of(whole)
+    stored = rows_of(spark.table("raw.crm_cust_info"))
+    # An older delivery that comes late is reported, but the newer rows stay.
+    arrive(lines.where("file_path like 'drop_001%' and line_no > 1"))
+    assert ingest.stream_extract_ingest(spark, str(tmp_path)).count() == 6
+    arrive(lines.where("file_path like 'drop_001%' and line_no = 1"))
+    assert {r.delivery for r in ingest.stream_extract_ingest(spark, str(tmp_path)).collect()} == {"drop_001", "drop_007"}
+    assert rows_of(spark.table("raw.crm_cust_info")) == stored
+
+
 def test_late_lines_trail_the_watermark(spark, tmp_path):
     # Made-up arrivals: the third batch brings a line dated well before what was seen.
     days = [[20240101, 20240110], [20240301, 20240305], [20240302, 20231201, 20240215]]
