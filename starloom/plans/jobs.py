@@ -20,6 +20,7 @@ from starloom.functions.text import join_key
 from starloom.operators import profile as P
 from starloom.operators.aggregates import duplicate_keys, preview_rows
 from starloom.operators.cleanse import filter_range
+from starloom.operators.key_search import minimal_keys
 
 from starloom.plans import analytics as N
 from starloom.plans import audit as A
@@ -373,6 +374,12 @@ def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _union([P.approx_profile_table(df, name, N.APPROX_DISTINCT_RSD) for name, df in _raw_tables(spark, folder).items()])
 
 
+def discover_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minimal key of each raw table."""
+    found = [(name, ",".join(key), len(key)) for name, df in _raw_tables(spark, folder).items() for key in minimal_keys(df)]
+    return spark.createDataFrame(found, "table_name string, key_columns string, column_count int")
+
+
 #: Code columns profiled before and after cleansing.
 CODE_COLUMNS = [
     ("crm_cust_info", "cst_marital_status"),
