@@ -32,8 +32,9 @@ ENDINGS = 256
 CARRIED = 65_536
 #: Baum-Welch steps, each over all training texts.
 STEPS = 8
-#: Training cuts texts into stretches of this many tokens.
-STRETCH = 64
+#: Training works on stretches of this many tokens side by side, and on so many at once.
+STRETCH = 256
+TOGETHER = 1 << 9
 #: Bytes of coded text (two a token) counted at once; so much stays in a processor's cache.
 COUNTED_BYTES = 1 << 18
 #: Expected counts are added as whole numbers, so that their order changes nothing.
@@ -114,7 +115,7 @@ def summarize(words: DataFrame) -> Vocabulary:
 
 @dataclass
 class Markov:
-    """Start (of a text, of a later stretch), transition and emission probabilities."""
+    """Start, transition and emission probabilities."""
 
     start: np.ndarray
     move: np.ndarray
@@ -131,32 +132,98 @@ def first_guess(counts: np.ndarray) -> Markov:
     """Class frequencies, disturbed differently in each state; states tend to last."""
     rng = np.random.default_rng(3)
     emit = counts * rng.gamma(0.7, 1.0, (STATES, len(counts))) + 1e-6
-    return Markov.of_counts(np.ones((2, STATES)), np.ones((STATES, STATES)) + 30 * np.eye(STATES), emit, counts)
+    return Markov.of_counts(np.ones((1, STATES)), np.ones((STATES, STATES)) + 30 * np.eye(STATES), emit, counts)
+
+
+def borders(model: Markov, classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What stretches hear from the rest of their sequence, and the transitions between them.
+
+    Gives the state probabilities in which each stretch begins, the weight of each state in
+    which it ends, and the expected transitions from one stretch to the next. ``cuts`` is the
+    number of stretches of each sequence.
+    """
+    enter, leave = np.tile(model.start[0], (len(sizes), 1)), np.ones((len(sizes), STATES))
+    move = np.zeros((STATES, STATES))
+    firsts = (np.cumsum(cuts) - cuts)[cuts > 1]
+    if not len(firsts):
+        return enter, leave, move
+    # Longest sequences first: those that go on lie together.
+    order = np.argsort(-cuts[cuts > 1], kind="stable")
+    firsts, many = firsts[order], cuts[cuts > 1][order]
+    goes_on = [int(n) for n in np.searchsorted(-many, -np.arange(many[0]))]
+    # How each stretch leads from its first state to its last one. Only proportions matter.
+    own = np.flatnonzero(np.repeat(cuts, cuts) > 1)
+    through = np.empty((len(sizes), STATES, STATES), np.float32)
+    odds = np.ascontiguousarray((model.emit / model.emit.max(axis=0)).T, np.float32)
+    step = model.move.astype(np.float32)
+    for at in range(0, len(own), TOGETHER):
+        part = own[at : at + TOGETHER]
+        part = part[np.argsort(-sizes[part], kind="stable")]
+        first, alive = begins[part], np.searchsorted(-sizes[part], -np.arange(STRETCH)).tolist()
+        paths = np.eye(STATES, dtype=np.float32) * odds[classes[first]][:, None]
+        moved = np.empty_like(paths)
+        for t, n in enumerate(alive[1:], 1):
+            np.matmul(paths[:n].reshape(-1, STATES), step, out=moved[:n].reshape(-1, STATES))
+            np.multiply(moved[:n], odds.take(classes[first[:n] + t], axis=0)[:, None], out=paths[:n])
+            if t % 16 == 0:
+                paths[:n] /= paths[:n].sum(axis=(1, 2), keepdims=True)
+        through[part] = paths / paths.sum(axis=(1, 2), keepdims=True)
+    ends = np.empty((len(sizes), STATES))
+    for nth in range(1, len(goes_on)):
+        before = firsts[: goes_on[nth]] + nth - 1
+        state = (enter[before][:, None] @ through[before])[:, 0]
+        ends[before] = state / state.sum(axis=1, keepdims=True)
+        enter[before + 1] = ends[before] @ model.move
+    for nth in range(len(goes_on) - 1, 0, -1):
+        after = firsts[: goes_on[nth]] + nth
+        ahead = (through[after] @ leave[after][:, :, None])[:, :, 0]
+        ahead /= (enter[after] * ahead).sum(axis=1, keepdims=True)
+        leave[after - 1] = ahead @ model.move.T
+        move += model.move * (ends[after - 1].T @ ahead)
+    return enter, leave, move
 
 
 def expected_counts(model: Markov, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over stretches of all sequences at once.
+    """Forward-backward over whole sequences, worked out in stretches side by side.
 
-    ``classes`` holds the sequences one after another, ``lengths`` their lengths.
+    ``classes`` holds the sequences one after another, ``lengths`` their lengths. The result
+    is that of one pass over each whole sequence: each stretch starts and ends with what
+    ``borders`` tells about the others.
     """
     cuts = -(-lengths // STRETCH)
     nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
     sizes = np.minimum(np.repeat(lengths, cuts) - nth * STRETCH, STRETCH)
+    begins = np.cumsum(sizes) - sizes
+    enter, leave, move = borders(model, classes, begins, sizes, cuts)
+    start, emit = np.zeros((1, STATES)), np.zeros(model.emit.shape)
     order = np.argsort(-sizes, kind="stable")
-    begins, later = (np.cumsum(sizes) - sizes)[order], (nth > 0).astype(np.int64)[order]
-    alive = np.searchsorted(-sizes[order], -np.arange(STRETCH)).tolist()
+    for i in range(0, len(order), TOGETHER):
+        part = order[i : i + TOGETHER]
+        seen, chances, moved = count_stretches(model, classes, begins[part], sizes[part], enter[part].T, leave[part].T)
+        start += chances[:, : len(part)][:, nth[part] == 0].sum(axis=1)
+        move += moved
+        emit += np.stack([np.bincount(seen, c, emit.shape[1]) for c in chances])
+    return start, move, emit
+
+
+def count_stretches(model: Markov, classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, enter: np.ndarray, leave: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes and state probabilities of all tokens by position, and transitions, of stretches by falling size."""
+    alive = np.searchsorted(-sizes, -np.arange(STRETCH)).tolist()
     # States come first in every array, the stretches of a position lie together.
     at = [classes[begins[:n] + t] for t, n in enumerate(alive) if n]
     ahead, odds, scale = [], [], []
-    state = model.start.T[:, later]
+    state = enter
     for t, own in enumerate(at):
         odds.append(model.emit.take(own, axis=1))
         state = (state if t == 0 else model.move.T @ state[:, : len(own)]) * odds[t]
         scale.append(state.sum(axis=0))
         state /= scale[t]
         ahead.append(state)
-    start, move = np.zeros((2, STATES)), np.zeros((STATES, STATES))
-    back = np.ones((STATES, len(order)))
+    move = np.zeros((STATES, STATES))
+    back = leave.copy()
+    if len(at) == STRETCH:  # only full stretches are followed by others
+        full = len(at[-1])
+        back[:, :full] /= (ahead[-1] * back[:, :full]).sum(axis=0)
     chances = [back] * len(at)
     for t in range(len(at) - 1, -1, -1):
         if t + 1 < len(at):
@@ -165,11 +232,7 @@ def expected_counts(model: Markov, classes: np.ndarray, lengths: np.ndarray) ->
             move += model.move * (ahead[t][:, :after] @ coming.T)
             back[:, :after] = model.move @ coming
         chances[t] = ahead[t] * back[:, : len(at[t])]
-    for kind in (0, 1):
-        start[kind] = chances[0][:, later == kind].sum(axis=1)
-    seen, chance = np.concatenate(at), np.concatenate(chances, axis=1)
-    emit = np.stack([np.bincount(seen, c, model.emit.shape[1]) for c in chance])
-    return start, move, emit
+    return np.concatenate(at), np.concatenate(chances, axis=1), move
 
 
 def log_likelihoods(model: Markov, sequences: list[np.ndarray]) -> np.ndarray:
@@ -211,7 +274,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Markov:
     width = FREQUENT + ENDINGS
     prior = vocabulary.class_counts
     model = first_guess(prior)
-    a, b = 2 * STATES, 2 * STATES + STATES * STATES
+    a, b = STATES, STATES + STATES * STATES
     sequences = staged(coded(texts, vocabulary), "classes")
     for _ in range(STEPS):
 
@@ -229,7 +292,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Markov:
         total = np.zeros(b + STATES * width)
         for cell, n in sequences.mapInArrow(run, "cell int, n bigint").groupBy("cell").agg(F.sum("n")).collect():
             total[cell] = n / UNIT
-        model = Markov.of_counts(total[:a].reshape(2, -1), total[a:b].reshape(STATES, -1), total[b:].reshape(STATES, -1), prior)
+        model = Markov.of_counts(total[:a].reshape(1, -1), total[a:b].reshape(STATES, -1), total[b:].reshape(STATES, -1), prior)
     return model
 
 
