@@ -29,13 +29,16 @@ ACCEPTED_SHARE = 0.995
 EVIDENCE_CHARS = 40
 UNKNOWN = "und"
 
+#: Letters with a higher number than this take two symbols.
+WIDE = 1 << 15
+
 _LOW = np.uint64(16)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _alphabet(letters: str) -> np.ndarray:
-    """Symbol of every code point: 0 for non-letters, 1 for letters outside ``letters``."""
-    table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000).astype(np.uint16)
+    """Number of every code point: 0 for non-letters, 1 for letters outside ``letters``."""
+    table = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000).astype(np.uint32)
     for i, c in enumerate(letters):
         for form in {c, c.upper()}:
             if len(form) == 1:
@@ -54,8 +57,16 @@ def _symbols(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np
     # A run of non-letters is one boundary.
     keep = (symbols != 0) | (codes == 0)
     keep[1:] |= symbols[:-1] != 0
-    places = np.concatenate(([0], np.cumsum(keep)))
-    return symbols[keep], places[starts]
+    places = np.concatenate(([0], np.cumsum(keep)))[starts]
+    symbols = symbols[keep]
+    wide = symbols >= WIDE
+    if wide.any():
+        begins = np.concatenate(([0], np.cumsum(1 + wide)))
+        high, low = WIDE + symbols // WIDE, WIDE + symbols % WIDE
+        symbols = np.repeat(np.where(wide, high, symbols), 1 + wide)
+        symbols[begins[1:][wide] - 1] = low[wide]
+        places = begins[places]
+    return symbols.astype(np.uint16), places
 
 
 def _grams(symbols: np.ndarray, order: int) -> np.ndarray:
@@ -211,7 +222,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model |
         return run
 
     characters = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), ""))).alias("c")).distinct()
-    letters = "".join(sorted(r["c"] for r in characters.collect() if len(r["c"]) == 1 and r["c"].isalpha()))[:60_000]
+    letters = "".join(sorted(r["c"] for r in characters.collect() if len(r["c"]) == 1 and r["c"].isalpha()))
     models = sample.groupBy("lang").applyInPandas(fit_rows(letters), "lang string, tables binary, limit double").collect()
     if not models:
         return None
