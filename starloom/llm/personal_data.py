@@ -40,7 +40,10 @@ LONGEST = 19
 RARE = 0.01
 #: A token outside the certain spans is taken at this probability or more.
 CONFIDENT = 0.9
-ROUNDS = 8
+#: Messages are passed until none changes by more than this. After so many rounds they take
+#: ever smaller steps, which ends any swinging between two states.
+SETTLED = 1e-3
+FULL_STEPS = 16
 
 
 def luhn(digits: str) -> bool:
@@ -209,12 +212,15 @@ class Field:
             heard = np.log(messages)
             return nodes + np.stack([np.bincount(target, heard[:, k], len(nodes)) for k in range(states)], axis=1)
 
-        for _ in range(ROUNDS if len(edges) else 0):
+        moved, rounds = np.full(min(1, len(edges)), 1.0), 0
+        while moved.max(initial=0) > SETTLED:
+            rounds += 1
             sent = gathered()[source] - np.log(messages[back])
             sent = np.exp(sent - sent.max(axis=1, keepdims=True))
             bonds = (self.chain, self.skip, self.chain.T, self.skip.T)
-            messages = np.concatenate([part @ bond for part, bond in zip(np.split(sent, cuts), bonds)]) + 1e-12
-            messages /= messages.sum(axis=1, keepdims=True)
+            heard = np.concatenate([part @ bond for part, bond in zip(np.split(sent, cuts), bonds)]) + 1e-12
+            step = min(1, FULL_STEPS / rounds) * (heard / heard.sum(axis=1, keepdims=True) - messages)
+            messages, moved = messages + step, np.abs(step)
         log = gathered()
         out = np.exp(log - log.max(axis=1, keepdims=True))
         return np.split(out / out.sum(axis=1, keepdims=True), starts[1:-1])
