@@ -11,6 +11,7 @@ subset hashes tells how alike two texts are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +48,19 @@ def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def fingerprint(rows: DataFrame, keys: Sequence[str], text: str, words: DataFrame) -> DataFrame:
-    """One row per distinct ``keys`` with ``codes``, a hash for each subset (0: no term)."""
+    """One row per distinct ``keys`` with ``codes``, a hash for each subset (0: no term).
+
+    A text without a term in any subset has hashes of all its words instead, so only texts
+    with the same words are like it. Texts without words are alike.
+    """
     exploded = rows.select(*keys, F.explode_outer(terms(F.col(text))).alias("_word")).withColumn("_term", F.xxhash64("_word"))
     # The lexicon's size is bounded by LEAST_SHARE whatever the number of documents.
     held = exploded.join(F.broadcast(words), F.col("_term") == F.col("term"), "left")
-    hashed = held.groupBy(*keys).agg(*[F.coalesce(F.bit_xor(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(SUBSETS // 4)])
+    hashed = held.groupBy(*keys).agg(*[F.coalesce(F.bit_xor(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(SUBSETS // 4)], F.bit_xor("_term").alias("_all"))
     codes = [F.shiftrightunsigned(f"_c{s // 4}", 16 * (s % 4)).bitwiseAND(F.lit(0xFFFF)).cast("int") for s in range(SUBSETS)]
-    return hashed.select(*keys, F.array(*codes).alias("codes"))
+    none = reduce(Column.bitwiseOR, [F.col(f"_c{i}") for i in range(SUBSETS // 4)]) == 0
+    words_only = F.transform(F.sequence(F.lit(1), F.lit(SUBSETS)), lambda s: (F.pmod(F.xxhash64("_all", s), F.lit(65535)) + 1).cast("int"))
+    return hashed.select(*keys, F.when(none, words_only).otherwise(F.array(*codes)).alias("codes"))
 
 
 def likeness(a: Column, b: Column) -> Column:
