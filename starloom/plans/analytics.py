@@ -281,6 +281,33 @@ def products_bought_together(sales: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def reconcile_sales_amount(lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """How the delivered sales amount of each order month becomes the reported one.
+
+    ``lines`` are clean sales lines with ``raw_sls_sales``. Lines without an order date make
+    up a month of their own, NULL. The delivered amount and both changes add up to the
+    reported amount, of which the last two columns lack a customer or a product.
+    """
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast("bigint")
+    lacking = lambda key: total(F.when(F.col(key).isNull(), F.col("sales_amount")))
+    cleansed = lines.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
+        total("raw_sls_sales").alias("raw_amount"), total("sls_sales").alias("clean_amount")
+    )
+    reported = fact.groupBy(month_start("order_date").alias("month")).agg(
+        total("sales_amount").alias("report_amount"), lacking("customer_key").alias("no_customer_amount"), lacking("product_key").alias("no_product_amount")
+    )
+    # The fact keeps every line, so it has the same months.
+    return cleansed.join(reported, F.col("order_month").eqNullSafe(F.col("month"))).select(
+        "order_month",
+        "raw_amount",
+        (F.col("clean_amount") - F.col("raw_amount")).alias("repair_change"),
+        (F.col("report_amount") - F.col("clean_amount")).alias("multiplied_change"),
+        "report_amount",
+        "no_customer_amount",
+        "no_product_amount",
+    )
+
+
 def revenue_restatement_by_month(lines: DataFrame) -> DataFrame:
     """Revenue of each order month as known after each delivery; ``lines`` carry ``raw_delivered_on``."""
     known = (

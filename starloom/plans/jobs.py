@@ -21,10 +21,12 @@ from starloom.operators import profile as P
 from starloom.operators.aggregates import duplicate_keys, preview_rows
 from starloom.operators.cleanse import filter_range
 from starloom.operators.key_search import minimal_keys
+from starloom.operators.table_diff import table_differences
 
 from starloom.plans import analytics as N
 from starloom.plans import audit as A
 from starloom.plans import clean as C
+from starloom.plans import deliveries as D
 from starloom.plans import erp_matches as E
 from starloom.plans import live_views as W
 from starloom.plans import loads as L
@@ -37,6 +39,11 @@ from starloom.sources.raw import read_raw, read_table
 from starloom.sources.warehouse import Warehouse
 
 AS_OF = C.DEFAULT_AS_OF
+SECOND_RELEASE_FROM = _dt.date(2016, 1, 1)
+RELEASED_SALES = (
+    "line_id bigint, sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, "
+    "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"
+)
 
 
 def _now() -> _dt.datetime:
@@ -343,6 +350,15 @@ def revenue_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return N.revenue_restatement_by_month(C.clean_sales(_arrivals(spark, folder), carry_raw=["delivered_on"]))
 
 
+def flag_unusual_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return D.flag_unusual_deliveries(C.clean_sales(_arrivals(spark, folder), carry_raw=["delivered_on"]))
+
+
+def reconcile_sales_amount(spark: SparkSession, folder: str) -> DataFrame:
+    lines = C.clean_sales(read_raw(spark, folder, "crm_sales_details"), carry_raw=["sls_sales"])
+    return N.reconcile_sales_amount(lines, build_star(spark, folder).fact_sales())
+
+
 def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
     return C.product_cost_history(read_raw(spark, folder, "crm_prd_info"))
 
@@ -526,6 +542,35 @@ def refresh_changed_sales_months(spark: SparkSession, folder: str) -> DataFrame:
     return M.load_deliveries(wh, _arrivals(spark, folder), first_load_before=AS_OF)
 
 
+def delivery_value_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shifts of every delivery, from summaries stored by a first load and by a later one."""
+    wh = Warehouse(spark, scratch_path(spark, "delivery-values"), f"values_{uuid.uuid4().hex[:8]}_")
+    arrivals, later = _arrivals(spark, folder), F.col("delivered_on") >= F.lit(AS_OF)
+    for delivered in (arrivals.where(~later), arrivals.where(later)):
+        result = D.summarize_deliveries(wh, delivered)
+        if not result.ok:
+            raise ValueError(result.error)
+    return D.delivery_value_shifts(wh)
+
+
+def compare_clean_sales_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes between two stored releases of the clean sales lines.
+
+    The second release drops the deliveries of the first year, adds those of the last one and
+    derives missing prices from repaired amounts.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "releases"), f"releases_{uuid.uuid4().hex[:8]}_")
+    arrivals, day = _arrivals(spark, folder), F.col("delivered_on")
+    releases = {"sales_release_1": (day < F.lit(AS_OF), False), "sales_release_2": (day >= F.lit(SECOND_RELEASE_FROM), True)}
+    for table, (chosen, chained) in releases.items():
+        lines = C.clean_sales(arrivals.where(chosen), chained_repair=chained, carry_raw=["line_id"])
+        result = wh.safe_refresh(lines.withColumnRenamed("raw_line_id", "line_id"), "clean", table, RELEASED_SALES)
+        if not result.ok:
+            raise ValueError(result.error)
+    old, new = (wh.table("clean", t) for t in releases)
+    return table_differences(old, new, "line_id", [c for c in old.columns if c != "line_id"])
+
+
 def publish_report_layer(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark)
     steps = L.load_clean_layer(wh, _raw(spark, folder), as_of=AS_OF)

@@ -550,3 +550,60 @@ FROM (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, del
              CAST(sum(sls_sales) AS BIGINT) AS sales_amount
       FROM clean_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) m"""
 )
+_DELIVERED_SALES_CTE = CLEAN_SALES_CTE.replace("FROM crm_sales_details", ", line_id, delivered_on FROM sales_arrivals")
+FLAG_UNUSUAL_DELIVERIES_SQL = "WITH " + _DELIVERED_SALES_CTE + """,
+measures AS (
+  SELECT delivered_on, 'line_count' AS measure, count(*) AS value FROM clean_sales GROUP BY 1
+  UNION ALL
+  SELECT delivered_on, 'sales_amount', CAST(coalesce(sum(sls_sales), 0) AS BIGINT) FROM clean_sales GROUP BY 1),
+earlier AS (
+  SELECT m.delivered_on, m.measure, m.value, e.value AS before
+  FROM measures m LEFT JOIN measures e ON e.measure = m.measure AND e.delivered_on < m.delivered_on
+  QUALIFY row_number() OVER (PARTITION BY m.measure, m.delivered_on ORDER BY e.delivered_on DESC NULLS LAST) <= 12),
+expected AS (
+  SELECT delivered_on, measure, CASE WHEN count(before) = 12 THEN median(before) END AS expected FROM earlier GROUP BY 1, 2)
+SELECT delivered_on, measure, value, expected, median(abs(before - expected)) AS spread,
+       abs(value - expected) > 5 * median(abs(before - expected)) AS unusual
+FROM earlier JOIN expected USING (delivered_on, measure) GROUP BY delivered_on, measure, value, expected"""
+
+DELIVERY_VALUE_SHIFTS_SQL = """
+WITH lines AS (
+  SELECT delivered_on, unnest(['sls_prd_key', 'sls_cust_id', 'sls_quantity', 'sls_price']) AS column_name,
+         unnest([sls_prd_key, CAST(sls_cust_id AS VARCHAR), CAST(sls_quantity AS VARCHAR), CAST(sls_price AS VARCHAR)]) AS value
+  FROM sales_arrivals),
+totals AS (SELECT delivered_on, count(*) AS line_count FROM sales_arrivals GROUP BY 1),
+before AS (SELECT *, sum(line_count) OVER (ORDER BY delivered_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lines_before FROM totals),
+counts AS (SELECT delivered_on, column_name, value, count(*) AS n FROM lines GROUP BY ALL),
+grid AS (
+  SELECT b.*, v.column_name, v.value, coalesce(c.n, 0) AS n
+  FROM before b CROSS JOIN (SELECT DISTINCT column_name, value FROM counts) v
+  LEFT JOIN counts c ON c.delivered_on = b.delivered_on AND c.column_name = v.column_name AND c.value IS NOT DISTINCT FROM v.value),
+so_far AS (
+  SELECT *, sum(n) OVER (PARTITION BY column_name, value ORDER BY delivered_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_before
+  FROM grid)
+SELECT delivered_on, column_name, line_count, sum(abs(n / line_count - n_before / lines_before)) / 2 AS shift
+FROM so_far WHERE lines_before IS NOT NULL GROUP BY delivered_on, column_name, line_count"""
+
+_RELEASED = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+COMPARE_CLEAN_SALES_VERSIONS_SQL = "WITH " + _DELIVERED_SALES_CTE + f""",
+old AS (SELECT * FROM clean_sales WHERE delivered_on < {AS_OF_SQL}),
+new AS (
+  SELECT * REPLACE (CASE WHEN raw_price > 0 THEN raw_price ELSE CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) END AS sls_price)
+  FROM clean_sales WHERE delivered_on >= DATE '2016-01-01')
+SELECT line_id, 'added' AS change, NULL AS column_name, NULL AS old_value, NULL AS new_value FROM new ANTI JOIN old USING (line_id)
+UNION ALL SELECT line_id, 'removed', NULL, NULL, NULL FROM old ANTI JOIN new USING (line_id)
+""" + "\n".join(
+    f"UNION ALL SELECT line_id, 'changed', '{c}', CAST(old.{c} AS VARCHAR), CAST(new.{c} AS VARCHAR) "
+    f"FROM old JOIN new USING (line_id) WHERE old.{c} IS DISTINCT FROM new.{c}"
+    for c in _RELEASED
+)
+
+RECONCILE_SALES_AMOUNT_SQL = over_star("""
+SELECT order_month, raw_amount, clean_amount - raw_amount AS repair_change, report_amount - clean_amount AS multiplied_change,
+       report_amount, no_customer_amount, no_product_amount
+FROM (SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, CAST(coalesce(sum(raw_sales), 0) AS BIGINT) AS raw_amount,
+             CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS clean_amount FROM clean_sales GROUP BY 1) c
+JOIN (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS report_amount,
+             CAST(coalesce(sum(sales_amount) FILTER (customer_key IS NULL), 0) AS BIGINT) AS no_customer_amount,
+             CAST(coalesce(sum(sales_amount) FILTER (product_key IS NULL), 0) AS BIGINT) AS no_product_amount
+      FROM fact_sales GROUP BY 1) f ON month IS NOT DISTINCT FROM order_month""")

@@ -50,6 +50,10 @@ CASES = [
     ("customer_rfm_scores", R.CUSTOMER_RFM_SCORES_SQL),
     ("products_bought_together", R.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("revenue_restatement_by_month", R.REVENUE_RESTATEMENT_BY_MONTH_SQL),
+    ("flag_unusual_deliveries", R.FLAG_UNUSUAL_DELIVERIES_SQL),
+    ("delivery_value_shifts", R.DELIVERY_VALUE_SHIFTS_SQL),
+    ("compare_clean_sales_versions", R.COMPARE_CLEAN_SALES_VERSIONS_SQL),
+    ("reconcile_sales_amount", R.RECONCILE_SALES_AMOUNT_SQL),
 ]
 
 DROP = {"audit_product_date_order": ("dwh_create_date",), "audit_sales_date_order": ("dwh_create_date",),
