@@ -75,7 +75,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     found = personal_data.find_personal_data(docs, personal_data.fit(docs))
     certain = F.col("certain_spans")
-    counts = [F.size(F.filter(certain, lambda s, k=k: s.startswith(f"{k}:"))).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
+    kinds = F.transform(certain, lambda s: F.substring_index(s, ":", 1))
+    counts = [(F.size(certain) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(certain, ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
 
 

@@ -83,3 +83,16 @@ def test_base_scores_of_texts(spark, folder, texts):
         assert row.n_known == sum(counts[t] > 0 for t in own)
         assert row.base_score == pytest.approx(base)
         assert row.score < 0
+
+
+def test_spans_of_personal_data_by_kind(spark, tmp_path):
+    # Addresses and numbers are made up for the test.
+    mails = "write to ann@shop.example or bob@shop.example, card 4111 1111 1111 1111"
+    numbers = "call +49 30 1234567 from 10.0.0.7"
+    docs = [(1, mails), (2, numbers), (3, "no data"), (4, None)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    counts = {k: (r.n_email, r.n_ip, r.n_card, r.n_phone) for k, r in got.items()}
+    assert counts == {1: (2, 0, 1, 0), 2: (0, 1, 0, 1), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+    base = "email:9:25,email:29:45,card:52:71"
+    assert got[1].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
