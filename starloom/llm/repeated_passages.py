@@ -38,9 +38,6 @@ BATCH_BYTES = 2 << 20
 SHARE_BYTES = 8 << 20
 #: Samples that get a suffix array of their own.
 BATCH_SAMPLES = 1 << 16
-#: Bytes of text, about, that frequent starts are counted in. The choice of starts never
-#: changes which passages are found, only where they meet.
-COUNTED_BYTES = 64 << 20
 BUCKET_BITS = 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -203,10 +200,12 @@ def hashed_starts(text: bytes, n: int) -> np.ndarray:
     return mixed(words[:n] * _MIX ^ words[8:])
 
 
-def frequent_starts(rows: DataFrame, total: int) -> np.ndarray:
-    """For each bucket of hashed starts, whether it is far fuller than most."""
-    counted = rows.where(F.pmod("row", F.lit(total // COUNTED_BYTES + 1)) == 0).repartition(8)
+def frequent_starts(rows: DataFrame) -> np.ndarray:
+    """For each bucket of hashed starts, whether it is far fuller than most in any part of the texts.
 
+    All texts are counted. A bucket that is far fuller overall is so in one part at least. The
+    choice of starts never changes which passages are found, only where they meet.
+    """
     def count(batches):
         sums = np.zeros(1 << BUCKET_BITS, np.int64)
         for texts in _pieces(batches):
@@ -217,7 +216,7 @@ def frequent_starts(rows: DataFrame, total: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(full)], names=["bucket"])
 
     frequent = np.zeros(1 << BUCKET_BITS, bool)
-    frequent[[r.bucket for r in counted.mapInArrow(count, "bucket bigint").distinct().collect()]] = True
+    frequent[[r.bucket for r in rows.mapInArrow(count, "bucket bigint").distinct().collect()]] = True
     return frequent
 
 
@@ -294,7 +293,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     rows = rows.select("doc", F.xxhash64("doc", "text").alias("row"), "text")
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     shares = total // SHARE_BYTES + 1
-    frequent = frequent_starts(rows, total)
+    frequent = frequent_starts(rows)
 
     def deal_starts(batches):
         for texts in _pieces(batches):
