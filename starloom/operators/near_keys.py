@@ -35,6 +35,8 @@ def _spread(texts: DataFrame, others: DataFrame, most: int) -> DataFrame:
     """Hashed shortened forms of the texts that have a partner of fitting length."""
     lengths = F.broadcast(others.select(F.length("text").alias("other_length")).distinct())
     fitting = texts.join(lengths, F.abs(F.length("text") - F.col("other_length")) <= most, "left_semi")
+    # The stored texts are small files, which one task would read, but listing their forms is work for many.
+    fitting = fitting.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return fitting.select("text", F.explode(shortened(F.col("text"), most)).alias("form")).select("text", F.xxhash64("form").alias("form"))
 
 
@@ -48,7 +50,8 @@ def nearest_texts(left: DataFrame, right: DataFrame, most: int) -> DataFrame:
         a = _spread(texts, others, distance)
         b = _spread(others, texts, distance).withColumnRenamed("text", "match")
         near = F.levenshtein("text", "match", distance) == distance
-        pairs = a.join(b, "form").where(near).select("text", "match").distinct()
+        # Each text has hundreds of forms, so neither side is as small as its stored texts suggest.
+        pairs = a.join(b.hint("merge"), "form").where(near).select("text", "match").distinct()
         pairs = _stored(pairs.withColumn("distance", F.lit(distance)), "near")
         found = pairs if found is None else found.union(pairs)
         texts = _stored(texts.join(pairs, "text", "left_anti"), "texts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from starloom.operators.near_keys import nearest_texts
+from starloom.operators.near_keys import _spread, nearest_texts
 from starloom.plans.validity import product_validity_conflicts
 from starloom.schemas import RAW_SCHEMAS
 
@@ -51,3 +51,8 @@ def test_validity_conflicts_of_each_kind(spark):
         ("overlap", "overlap", date("2024-01-05"), date("2024-01-10"), 3),
         ("touching", "overlap", date("2024-01-05"), date("2024-01-07"), 2),
     ]
+
+
+def test_forms_are_listed_by_many_tasks(spark):
+    texts = spark.createDataFrame([(f"CS{i}",) for i in range(50)], "text string").coalesce(1)
+    assert _spread(texts, texts, 1).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
