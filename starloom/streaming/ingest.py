@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starloom.config import scratch_path
 from starloom.plans import loads as L
 from starloom.schemas import EXTRACT_FILES
 from starloom.sources.extracts import delivery_of
@@ -46,8 +44,8 @@ def complete_deliveries(lines: DataFrame, loaded: set[str]) -> list[str]:
 def load_deliveries(wh: Warehouse, base: str) -> None:
     """Load every complete delivery that has no report yet, in folder order.
 
-    A delivery older than one that is loaded already gets its report, but the raw tables keep
-    the newer rows: it is loaded into a warehouse of its own.
+    A delivery older than one that is loaded already gets its report and is stored, but the raw
+    tables keep the newer rows.
     """
     spark = wh.spark
     try:
@@ -55,15 +53,15 @@ def load_deliveries(wh: Warehouse, base: str) -> None:
     except AnalysisException:  # nothing is loaded yet
         loaded = set()
     lines = _arrived(spark, base)
-    for delivery in complete_deliveries(lines, loaded):
-        late = bool(loaded) and delivery < max(loaded)
-        target = Warehouse(spark, scratch_path(spark, "late-delivery"), f"late_{uuid.uuid4().hex[:8]}_") if late else wh
-        own = lines.where(F.col("part") == f"d-{delivery}").select("file_path", "line_no", "line")
-        steps = L.load_raw_layer(target, own, delivery, by_header=True)
-        rows = [(delivery, s.order, f"{wh.schema_name('raw')}.{s.table}", s.result.rows, s.status) for s in steps]
-        digest = hashlib.sha1(delivery.encode()).hexdigest()[:16]
-        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/reports/report={digest}")
-        loaded.add(delivery)
+    new = complete_deliveries(lines, loaded)
+    if not new:
+        return
+    late = {d for d in new if loaded and d < max(loaded)}
+    own = lines.where(F.col("part").isin([f"d-{d}" for d in new])).select("file_path", "line_no", "line")
+    steps = L.load_raw_deliveries(wh, own, new, late)
+    rows = [(d, s.order, f"{wh.schema_name('raw')}.{s.table}", s.result.rows, s.status) for d in new for s in steps[d]]
+    digest = hashlib.sha1("/".join(new).encode()).hexdigest()[:16]
+    spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/reports/report={digest}")
 
 
 def stream_extract_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -93,6 +93,27 @@ def test_deliveries_load_whole_once_and_in_order(spark, sf001, tmp_path):
     assert rows_of(spark.table("raw.crm_cust_info")) == stored
 
 
+def test_many_deliveries_need_no_more_jobs_than_one(spark, sf001, tmp_path):
+    one = spark.read.parquet(f"{sf001}/extract_lines.parquet").where("file_path like 'drop_001%'")
+    names = F.concat(F.lit("drop_"), F.col("i"), F.substring("file_path", 9, 100))
+    jobs_of = {}
+    for copies in (1, 4):
+        many = one.crossJoin(spark.range(copies).select(F.col("id").alias("i"))).withColumn("file_path", names).drop("i")
+        base, wh = f"{tmp_path}/{copies}", ingest.Warehouse(spark, f"{tmp_path}/wh{copies}", f"many{copies}_")
+        ingest.keep_lines(base)(many, 0)
+        spark.sparkContext.setJobGroup(f"deliveries-{copies}", "")
+        ingest.load_deliveries(wh, base)
+        jobs_of[copies] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"deliveries-{copies}"))
+        spark.sparkContext.setJobGroup("other", "")
+    reports = spark.read.schema(ingest.REPORT_SCHEMA).parquet(f"{tmp_path}/4/reports").collect()
+    alone = ingest.L.load_raw_layer(ingest.Warehouse(spark, f"{tmp_path}/alone", "alone_"), many, "drop_2", by_header=True)
+    want = [(s.order, s.result.rows, s.status) for s in alone]
+    for i in range(4):
+        assert sorted((r.load_order, r.rows_loaded, r.status) for r in reports if r.delivery == f"drop_{i}") == want
+    assert rows_of(wh.table("raw", "erp_cust_az12")) == rows_of(spark.table("alone_raw.erp_cust_az12"))
+    assert jobs_of[4] < 1.5 * jobs_of[1]
+
+
 def test_late_lines_trail_the_watermark(spark, tmp_path):
     # Made-up arrivals: the third batch brings a line dated well before what was seen.
     days = [[20240101, 20240110], [20240301, 20240305], [20240302, 20231201, 20240215]]
