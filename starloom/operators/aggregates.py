@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.config import checkpoint_dir
+from starloom.operators.joins import bounded_join
+from starloom.operators.keys import measure
+
 
 def value_counts(df: DataFrame, col: str, count_name: str = "row_count") -> DataFrame:
     """Frequency of each value of ``col``, NULL included."""
@@ -23,6 +27,22 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "duplic
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
+def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
+    """Rows that occur more than once, equal in every column, with their number of copies.
+
+    Nearly all rows of a large table differ, and grouping them would hold each one in memory.
+    So hashes are grouped first, and then only the rows whose hash occurs more than once.
+    """
+    spark, cols = df.sparkSession, df.columns
+    checkpoint_dir(spark)
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    # Dealt out before they are grouped, so a task holds its share of the hashes and not all it reads.
+    dealt = hashed.select("_hash").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_hash")
+    repeated = duplicate_keys(dealt, ["_hash"]).select(F.col("_hash").alias("_repeated")).checkpoint()
+    candidates = bounded_join(hashed, measure(repeated), [F.col("_hash")], [F.col("_repeated")], how="inner")
+    return duplicate_keys(candidates, cols, count_name)
+
+
 def top_n_per_group(
     df: DataFrame, group: Sequence[str | Column], order: Sequence[Column], n: int, rank_name: str = "rank"
 ) -> DataFrame:
