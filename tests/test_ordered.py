@@ -32,6 +32,18 @@ def test_rank_within_groups_matches_brute_force(spark):
         assert got[product] == want, product
 
 
+def test_ranks_compute_their_rows_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        calls.add(1)
+        return i % 50
+
+    amounts = spark.range(0, 300, 1, 3).select("id", F.udf(counted, "long")("id").alias("amount")).repartition(4)
+    assert rank_within_groups(amounts.withColumn("category", F.lit("c")), "category", "amount", "rank").count() == 300
+    assert calls.value == 300
+
+
 @pytest.fixture
 def unmerged(spark):
     """Keep small shuffle partitions apart, so that a few rows span several."""
