@@ -65,19 +65,22 @@ def _dimensions(spark: SparkSession, folder: str) -> tuple[Sized, Sized]:
 
 
 def stream_fact_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Key arriving lines against dimensions built beforehand; returns the fact table."""
-    base = stream_folder(spark, "fact_sales", folder)
+    """Key arriving lines against dimensions built beforehand; returns the fact table.
+
+    Each batch is joined like a stored table, so that the lines of a customer who holds a large
+    share of them are spread over many tasks.
+    """
+    base = stream_folder(spark, "fact_sales_batches", folder)
     customers, products = _dimensions(spark, folder)
-    cleaned = clean_sales_stream(read_stream(spark, folder, "crm_sales_details", files_per_batch))
-    fact = S.fact_lines(cleaned, customers, products).select(*S.FACT_COLUMNS)
-    writer = (
-        fact.writeStream.format("parquet")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .option("path", f"{base}/table")
-        .outputMode("append")
-    )
-    run_to_end(writer)
-    return spark.read.parquet(f"{base}/table")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting the batch's own folder makes a replayed batch harmless.
+        fact = S.fact_sales(clean_sales_stream(batch), customers, products)
+        fact.write.mode("overwrite").parquet(f"{base}/table/batch_id={batch_id}")
+
+    lines = read_stream(spark, folder, "crm_sales_details", files_per_batch)
+    run_to_end(lines.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(append))
+    return spark.read.parquet(f"{base}/table").select(*S.FACT_COLUMNS)
 
 
 def _write_batch(path: str):

@@ -45,6 +45,26 @@ def test_stream_fact_sales_equals_batch(spark, arrivals, sf001):
     assert rows_of(got) == rows_of(jobs.fact_sales(spark, sf001))
 
 
+def test_stream_fact_sales_spreads_frequent_customers(spark, sf001, tmp_path, monkeypatch):
+    from starloom.operators import joins
+
+    for name in TABLE_ORDER:
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spread = []
+    found = joins.hot_keys
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    monkeypatch.setattr(joins, "hot_keys", lambda *args: spread.append(found(*args)) or spread[-1])
+    want = rows_of(jobs.fact_sales(spark, sf001))
+    spark.conf.set("starloom.join.broadcastMaxBytes", "0")
+    try:
+        spread.clear()
+        got = sales.stream_fact_sales(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("starloom.join.broadcastMaxBytes")
+    assert rows_of(got) == want
+    assert 11000 in [key[0] for keys in spread for key in keys]
+
+
 def test_stream_daily_totals_equal_batch(spark, arrivals, sf001):
     got = sales.stream_daily_sales_totals(spark, arrivals, files_per_batch=1)
     batch = jobs.clean_sales(spark, sf001).groupBy(F.col("sls_order_dt").alias("order_date")).agg(
