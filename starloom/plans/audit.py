@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.config import checkpoint_dir
 from starloom.operators.aggregates import distinct_values, duplicate_keys
 from starloom.operators.checks import (
     check_date_bounds,
@@ -25,7 +26,7 @@ from starloom.operators.checks import (
     check_untrimmed,
     check_validity_range,
 )
-from starloom.operators.joins import bounded_join
+from starloom.operators.joins import bounded_join, referenced_rows
 from starloom.operators.keys import Sized
 from starloom.plans.star import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 
@@ -125,12 +126,17 @@ def orphan_sales(fact: DataFrame, dim_customers: Sized, dim_products: Sized) ->
 
     A line has a surrogate key exactly when its dimension row exists, so the few lines
     with a NULL key are picked first and only they are joined, for the columns of the
-    dimension row that they do have, prefixed ``c_`` and ``p_``.
+    dimension row that they do have, prefixed ``c_`` and ``p_``. They are stored first, so
+    that the fact is built once.
     """
+    checkpoint_dir(fact.sparkSession)
+    orphans = fact.where(_orphan()).checkpoint()
     cdim = Sized(dim_customers.df.select(*[F.col(c).alias("c_" + c) for c in CUSTOMER_COLUMNS]), dim_customers.rows, dim_customers.bytes)
     pdim = Sized(dim_products.df.select(*[F.col(c).alias("p_" + c) for c in PRODUCT_COLUMNS]), dim_products.rows, dim_products.bytes)
-    out = bounded_join(fact.where(_orphan()), cdim, [F.col("customer_key")], [F.col("c_customer_key")])
-    out = bounded_join(out, pdim, [F.col("product_key")], [F.col("p_product_key")])
+    cdim = referenced_rows(cdim, F.col("c_customer_key"), orphans, F.col("customer_key"))
+    pdim = referenced_rows(pdim, F.col("p_product_key"), orphans, F.col("product_key"))
+    out = bounded_join(orphans, cdim, [F.col("customer_key")], [F.col("c_customer_key")])
+    out = bounded_join(out, pdim, [F.col("product_key")], [F.col("p_product_key")], searched=orphans)
     return out.select(
         *FACT_COLUMNS, *["c_" + c for c in CUSTOMER_COLUMNS], *["p_" + c for c in PRODUCT_COLUMNS]
     )

@@ -34,6 +34,17 @@ def test_matches_reference(spark, request, name, sql, drop, folder):
     assert_same_rows(getattr(jobs, name)(spark, path), sql, path, drop)
 
 
+def test_only_lines_without_a_match_are_keyed_for_the_orphan_audit(spark, sf001):
+    from starloom.plans import star as S
+
+    star = jobs.build_star(spark, sf001)
+    lines = S.unmatched_lines(star.clean["crm_sales_details"], star.dim_customers, star.dim_products)
+    orphans = star.fact_sales().where("customer_key is null or product_key is null")
+    found = S.fact_sales(lines, star.dim_customers, star.dim_products)
+    assert sorted(map(str, found.collect())) == sorted(map(str, orphans.collect()))
+    assert 0 < lines.count() < star.clean["crm_sales_details"].count() / 10
+
+
 @pytest.mark.parametrize("name,sql", [
     ("dim_customers", R.DIM_CUSTOMERS_SQL),
     ("fact_sales", R.FACT_SALES_SQL),
