@@ -276,9 +276,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key
 
     Of rows that share a key one stays; rows without a key all stay.
     """
-    found = link_near_duplicates(docs, width, percent, key, text)
-    kept = staged(found.where(F.col("kept") & F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows")), "kept")
-    chosen = docs.join(kept, key)
+    found = link_near_duplicates(docs, width, percent, key, text).where(F.col(key).isNotNull())
+    kept = found.groupBy(key).agg(F.count_if("kept").alias("_rows"))
+    # Most keys have one row that stays. Only the others are sent to the texts, which mostly need no shuffle then.
+    chosen = docs.where(F.col(key).isNotNull()).join(broadcast_if_small(kept.where("_rows != 1")), key, "left")
     repeated = chosen.where("_rows > 1").dropDuplicates([key])
-    rest = chosen.where("_rows = 1").union(repeated).select(docs.columns)
+    rest = chosen.where("_rows is null").union(repeated).select(docs.columns)
     return rest.union(docs.where(F.col(key).isNull()))

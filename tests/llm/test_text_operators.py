@@ -93,6 +93,17 @@ def test_near_duplicates(docs, empty, texts):
     assert near_duplicates.link_near_duplicates(empty).count() == 0
 
 
+def test_removing_near_duplicates_does_not_shuffle_texts(docs, spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.drop_near_duplicates(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_duplicates_among_many_edited_copies(spark):
     """Copies of one text, made up here, with up to 12 edits: some stay linked, some only with each other."""
     rng = random.Random(9)
