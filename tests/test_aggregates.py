@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from starloom.operators.aggregates import repeated_rows
+from starloom.plans.analytics import products_bought_together
 
 
 def test_repeated_rows_compares_every_column(spark):
@@ -23,3 +24,15 @@ def test_repeated_rows_deals_out_hashes_before_grouping_them(spark, monkeypatch)
     (hashes, _), (candidates, keys) = plans
     assert hashes.columns == ["_hash"] and keys == ["a", "b"]
     assert hashes.count() == 1000 and candidates.count() == 20
+
+
+def test_products_bought_together_counts_an_order_once_per_product(spark):
+    rows = [("1", "a"), ("1", "b "), ("1", "b"), ("1", "a"), ("2", "b"), ("2", "a  "), ("2", ""), ("3", "b"), ("4", "A"), ("1 ", "c"), (None, "a"), (None, "c"), ("5", None)]
+    found = products_bought_together(spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string").repartition(3))
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [("", 1, "a", 1), ("", 2, "b", 1), ("a", 1, "b", 2), ("a", 2, "", 1), ("b", 1, "a", 2), ("b", 2, "", 1)]
+    lift = {(r.product_number, r.companion): (r.confidence, r.lift) for r in found.collect()}
+    assert lift["b", "a"] == (2 / 3, 2 / 3 / (2 / 5))
+
+
+def test_products_bought_together_of_no_lines(spark):
+    assert products_bought_together(spark.createDataFrame([(None, "a")], "sls_ord_num string, sls_prd_key string")).collect() == []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starloom.plans import jobs
@@ -74,3 +76,11 @@ def test_big_dimensions_join_each_once(spark, sf001):
     finally:
         spark.conf.unset("starloom.join.broadcastMaxBytes")
     assert rows == jobs.build_star(spark, sf001).fact_sales().count()
+
+
+def test_product_pairs_shuffle_the_sales_lines_once(spark, sf001):
+    pairs = jobs.products_bought_together(spark, sf001)
+    pairs.collect()
+    final = plan_of(pairs).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+    assert set(re.findall(r"hashpartitioning\((order)#\d+(.*?), \d+\)", final)) == {("order", "")}
