suggest_customers_for_erp_records: store the rows left to match once

Symptom: The query shuffled and read the customer and ERP tables again for every step that used them.
Evidence: Over ten times sf0.1, cleansing the customers was shuffled five times (35 MB each), and both joins that find records without a customer and customers without a record ran twice per source.
Fix: The cleansed customer numbers are stored once for both sources, and so are the records and customers that remain for the search. Customers are compared with distinct texts, which need one shuffle and not two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1426 -> 1091 s, shuffle 6.44 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7003 -> 4765 s, shuffle 42.86 -> 29.72 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.92 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 612 -> 671 MB; with hot keys, at 1 GB of input CPU 1626 -> 1082 s, shuffle 6.36 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.config import checkpoint_dir
 from starloom.functions.text import join_key
 from starloom.operators.near_keys import nearest_texts
 
@@ -21,8 +22,10 @@ def suggest_customers(records: DataFrame, customers: DataFrame, most: int = MOST
     """
     ids = records.where("cid is not null").select("cid", join_key("cid").alias("text")).distinct()
     numbers = customers.where("cst_key is not null").select(F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"), join_key("cst_key").alias("text"))
-    unmatched = ids.join(numbers, "text", "left_anti")
-    free = numbers.join(ids, "text", "left_anti")
+    # Few of all rows remain, and they are read several times.
+    checkpoint_dir(records.sparkSession)
+    unmatched = ids.join(numbers, "text", "left_anti").checkpoint()
+    free = numbers.join(ids.select("text").distinct(), "text", "left_anti").checkpoint()
     near = nearest_texts(unmatched, free, most)
     found = unmatched.join(near, "text").drop("text").join(free.withColumnRenamed("text", "match"), "match")
     return found.select("cid", "customer_id", "customer_number", "distance")

@@ -437,7 +437,8 @@ def unmatched_erp_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suggest_customers_for_erp_records(spark: SparkSession, folder: str) -> DataFrame:
-    customers = _clean(spark, folder, "crm_cust_info")
+    checkpoint_dir(spark)
+    customers = _clean(spark, folder, "crm_cust_info").select("cst_id", "cst_key").checkpoint()
     sources = ("erp_cust_az12", "erp_loc_a101")
     return _union([E.suggest_customers(_clean(spark, folder, t), customers).select(F.lit(t).alias("source"), "*") for t in sources])
 

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 from starloom.operators.near_keys import _spread, nearest_texts
+from starloom.plans import jobs
+from starloom.plans.erp_matches import suggest_customers
 from starloom.plans.validity import product_validity_conflicts
 from starloom.schemas import RAW_SCHEMAS
 
@@ -56,3 +58,16 @@ def test_validity_conflicts_of_each_kind(spark):
 def test_forms_are_listed_by_many_tasks(spark):
     texts = spark.createDataFrame([(f"CS{i}",) for i in range(50)], "text string").coalesce(1)
     assert _spread(texts, texts, 1).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_suggestions_keep_variants_and_skip_matched_numbers(spark):
+    records = [("CS1101",), ("CS1101 ",), ("CS1101",), ("CS2000 ",), ("CS9999999",), (None,), (" CS3000",)]
+    customers = [(1, "CS1100"), (2, "CS1100 "), (2, "CS1100 "), (3, "CS2000"), (None, "CS3000"), (4, None)]
+    got = suggest_customers(spark.createDataFrame(records, "cid string"), spark.createDataFrame(customers, "cst_id int, cst_key string"))
+    near = [(cid, i, number, 1) for cid in ("CS1101", "CS1101 ") for i, number in ((1, "CS1100"), (2, "CS1100 "), (2, "CS1100 "))]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([*near, (" CS3000", None, "CS3000", 1)], key=str)
+
+
+def test_suggestions_do_not_read_the_tables_again_after_the_search(spark, sf001):
+    found = jobs.suggest_customers_for_erp_records(spark, sf001)
+    assert not [f for f in found.inputFiles() if f.startswith(f"file://{sf001}")]
