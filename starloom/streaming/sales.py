@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import join_key
 from starloom.operators.joins import bounded_join
-from starloom.operators.keys import Sized
+from starloom.operators.keys import Sized, measure
 from starloom.plans import clean as C
 from starloom.plans import star as S
 from starloom.schemas import CLEAN_SCHEMAS
@@ -51,7 +51,10 @@ def stream_clean_sales(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def _dimensions(spark: SparkSession, folder: str) -> tuple[Sized, Sized]:
-    """Both dimensions built from the customer and product tables of ``folder``."""
+    """Natural and surrogate keys of both dimensions, built from the tables of ``folder``.
+
+    Only these columns are stored for the stream, because every batch reads them again.
+    """
     at = F.localtimestamp()
     clean = {
         "crm_cust_info": C.clean_customers(read_raw(spark, folder, "crm_cust_info"), at),
@@ -61,7 +64,9 @@ def _dimensions(spark: SparkSession, folder: str) -> tuple[Sized, Sized]:
         "erp_px_cat_g1v2": C.clean_categories(read_raw(spark, folder, "erp_px_cat_g1v2"), at),
     }
     star = S.build_star(clean)
-    return star.dim_customers.materialized(), star.dim_products.materialized()
+    customers = star.dim_customers.df.select("customer_id", "customer_key").checkpoint()
+    products = star.dim_products.df.select("product_number", "product_key").checkpoint()
+    return measure(customers), measure(products)
 
 
 def stream_fact_sales(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.operators.joins import hot_keys
 from starloom.plans import jobs
 from starloom.plans import reference_sql as R
 
@@ -60,3 +62,13 @@ def test_shuffle_path_with_salting_matches_reference(spark, odd, monkeypatch, na
         assert_same_rows(getattr(jobs, name)(spark, odd), sql, odd)
     finally:
         spark.conf.unset("starloom.join.broadcastMaxBytes")
+
+
+def test_search_for_frequent_keys_reads_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    keys = lambda i: ("often" if i % 3 else None if i % 2 else str(i),)
+    rows = spark.sparkContext.parallelize(range(30000), 4).map(lambda i: read.add(1) or keys(i))
+    found = hot_keys(spark.createDataFrame(rows, "k string"), [F.col("k")], 3000)
+    assert read.value == 30000
+    assert {key for key, _ in found} == {"often", None}
+    assert hot_keys(spark.createDataFrame([], "k string"), [F.col("k")]) == []
